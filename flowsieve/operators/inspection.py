@@ -64,8 +64,8 @@ def _cell_class_counts(df: DataFrame, columns: list[str]) -> dict[str, F.Column]
     types = {f.name: f.dataType for f in df.schema.fields}
     floats = [X.ident(c) for c in columns if is_float_type(types[c])]
     return {
-        "pos_inf": F.expr(X.sql_sum_of([f"CAST(({c} = double('inf')) AS INT)" for c in floats])),
-        "neg_inf": F.expr(X.sql_sum_of([f"CAST(({c} = double('-inf')) AS INT)" for c in floats])),
+        "pos_inf": F.expr(X.sql_sum_of([f"CAST(coalesce({c} = double('inf'), false) AS INT)" for c in floats])),
+        "neg_inf": F.expr(X.sql_sum_of([f"CAST(coalesce({c} = double('-inf'), false) AS INT)" for c in floats])),
         "nan": F.expr(X.sql_sum_of([f"CAST(coalesce(isnan({c}), false) AS INT)" for c in floats])),
         "null": F.expr(X.sql_sum_of([f"CAST(({X.ident(c)} IS NULL) AS INT)" for c in columns])),
     }
