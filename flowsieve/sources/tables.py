@@ -55,14 +55,32 @@ class TableStore:
         """flows and flows_late as one table, a flow_uid once, integer widths
         widened to the wider of the two deliveries.
 
+        Re-delivered copies are equal, so which one survives does not
+        matter; should two rows of one flow_uid ever differ, the first
+        delivered wins: flows before flows_late, then file name and row
+        position in the file (the Parquet row index, independent of how the
+        files are split into tasks). The de-duplication is one hash
+        aggregation on flow_uid with map-side combining; its output is
+        hash-partitioned by flow_uid, which later joins on flow_uid reuse.
+
         ``columns`` restricts both scans before the union (flow_uid is always
         kept), so a job that needs three columns reads three columns.
         """
-        frames = [self.flows(), self.flows_late()]
-        if columns is not None:
-            keep = ["flow_uid"] + [c for c in columns if c != "flow_uid"]
-            frames = [df.select(*keep) for df in frames]
-        return union_widened(frames).dropDuplicates(["flow_uid"])
+        frames = []
+        for rank, df in enumerate([self.flows(), self.flows_late()]):
+            keep = list(df.columns) if columns is None else \
+                ["flow_uid"] + [c for c in columns if c != "flow_uid"]
+            frames.append(df.select(
+                *keep,
+                F.struct(F.lit(rank).alias("d"), F.col("_metadata.file_name").alias("f"),
+                         F.col("_metadata.row_index").alias("r")).alias("_order")))
+        merged = union_widened(frames)
+        cols = [c for c in merged.columns if c not in ("flow_uid", "_order")]
+        if not cols:
+            return merged.select("flow_uid").distinct()
+        first = merged.groupBy("flow_uid").agg(
+            F.min_by(F.struct(*cols), F.col("_order")).alias("_row"))
+        return first.select("flow_uid", *[F.col("_row")[c].alias(c) for c in cols])
 
     def labelled_flows(self, extra: list[str] | None = None) -> DataFrame:
         """(flow_uid, label, Label_binary, split, ...) for every distinct flow."""

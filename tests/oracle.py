@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -46,6 +47,8 @@ def _norm_value(v):
         return pd.Timestamp(v).tz_convert("UTC").tz_localize(None).to_pydatetime()
     if isinstance(v, pd._libs.missing.NAType):
         return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 
