@@ -3,7 +3,8 @@
 Inputs are DataFrames with grouping columns (a detector, a model, a fold),
 a 0/1 true label, a 0/1 decision and optionally a score. Class 1 is the
 attack class. Counts are one aggregate; ROC-AUC and threshold sweeps first
-collapse rows to one row per distinct score, then take prefix sums.
+collapse rows to one row per distinct score, then take prefix sums split
+over score ranges.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.expressions import count_if, safe_div
+from flowsieve.operators.joins import join_small
 
 
 def confusion_counts(df: DataFrame, group_cols: list[str], label: str = "label",
@@ -51,18 +53,65 @@ def score_histogram(df: DataFrame, group_cols: list[str], label: str = "label",
             .agg(count_if(F.col(label) == 1).alias("pos"), count_if(F.col(label) != 1).alias("neg")))
 
 
+# Distinct scores of a group are split into this many approximate equal-count
+# ranges, so that running sums over a group's scores spread over tasks.
+SCORE_RANGES = 256
+
+
+def _score_ranges(hist: DataFrame, group_cols: list[str], score: str, ranges: int) -> DataFrame:
+    """Add ``_range`` in [0, ranges): the number of the group's approximate
+    quantile boundaries below the score. Equal scores share a range."""
+    fracs = [i / ranges for i in range(1, ranges)]
+    bounds = hist.groupBy(*group_cols).agg(F.percentile_approx(score, fracs).alias("_bounds"))
+    out = join_small(hist, bounds, group_cols).withColumn("_range", F.lit(0))
+    step = ranges // 2
+    while step >= 1:
+        nxt = F.col("_range") + step
+        out = out.withColumn("_range", F.when(F.element_at("_bounds", nxt) < F.col(score), nxt)
+                             .otherwise(F.col("_range")))
+        step //= 2
+    return out.drop("_bounds")
+
+
+def prefix_below(hist: DataFrame, group_cols: list[str], score: str, value_cols: list[str],
+                 ranges: int = SCORE_RANGES) -> DataFrame:
+    """For a table with one row per (group, score): ``<c>_below``, the sum of
+    each value column over the group's rows with a smaller score, and
+    ``<c>_total``, the group's sum.
+
+    The running sum is taken in two levels so that no task holds a whole
+    group: rows are placed in approximate equal-count score ranges; the sums
+    of all lower ranges come from a small (group, range) table, and the sums
+    within a range from a window over that range alone."""
+    ranges = max(2, 1 << (max(ranges, 2) - 1).bit_length())
+    ranged = _score_ranges(hist, group_cols, score, ranges)
+    per_range = ranged.groupBy(*group_cols, "_range").agg(*[F.sum(c).alias(f"_r_{c}") for c in value_cols])
+    lower = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group_cols)
+    offsets = per_range.select(
+        *group_cols, "_range",
+        *[F.coalesce(F.sum(f"_r_{c}").over(lower), F.lit(0)).alias(f"_o_{c}") for c in value_cols],
+        *[F.sum(f"_r_{c}").over(whole).alias(f"{c}_total") for c in value_cols])
+    within = (Window.partitionBy(*group_cols, "_range").orderBy(score)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    out = join_small(ranged, offsets, [*group_cols, "_range"])
+    return out.select(
+        *hist.columns,
+        *[(F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(f"{c}_below")
+          for c in value_cols],
+        *[f"{c}_total" for c in value_cols])
+
+
 def roc_auc(df: DataFrame, group_cols: list[str], label: str = "label", score: str = "score") -> DataFrame:
     """Exact ROC-AUC per group: P(score of a random positive > score of a
     random negative), ties counted half; null when a class is absent.
 
     Rows are first reduced to one per distinct score (partial aggregation
-    before the shuffle); the cumulative negatives below each score are a
-    window over that reduced table.
+    before the shuffle); the negatives below each score come from
+    :func:`prefix_below`, which spreads a group's scores over many tasks.
     """
     hist = score_histogram(df, group_cols, label, score)
-    below = (Window.partitionBy(*group_cols).orderBy(score)
-             .rowsBetween(Window.unboundedPreceding, -1))
-    terms = hist.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    terms = prefix_below(hist, group_cols, score, ["neg"])
     agg = terms.groupBy(*group_cols).agg(
         F.sum(F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_u"),
         F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
@@ -75,14 +124,11 @@ def threshold_sweep(df: DataFrame, group_cols: list[str], label: str = "label",
     """Per group and distinct score t: counts if rows with score >= t were
     called attacks, precision and recall (null on zero denominators), F1."""
     hist = score_histogram(df, group_cols, label, score)
-    at_or_above = (Window.partitionBy(*group_cols).orderBy(F.desc(score))
-                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    everything = Window.partitionBy(*group_cols)
-    cum = hist.select(
+    cum = prefix_below(hist, group_cols, score, ["pos", "neg"]).select(
         *group_cols, F.col(score).alias("threshold"),
-        F.sum("pos").over(at_or_above).alias("tp"),
-        F.sum("neg").over(at_or_above).alias("fp"),
-        F.sum("pos").over(everything).alias("_p"),
+        (F.col("pos_total") - F.col("pos_below")).alias("tp"),
+        (F.col("neg_total") - F.col("neg_below")).alias("fp"),
+        F.col("pos_total").alias("_p"),
     )
     precision = safe_div(F.col("tp"), F.col("tp") + F.col("fp"), None)
     recall = safe_div(F.col("tp"), F.col("_p"), None)

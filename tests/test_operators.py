@@ -73,6 +73,29 @@ def test_threshold_sweep_matches_direct_counts(spark):
     assert len(got) == len({(g, s) for g, _, s in SCORED if s is not None})
 
 
+def test_prefix_sums_across_many_score_ranges(spark):
+    rng = np.random.default_rng(11)
+    n = 4000
+    groups = rng.choice(["hot", "cold"], size=n, p=[0.9, 0.1])
+    scores = np.round(rng.beta(5, 1, size=n), 3)     # many ties, bunched near 1
+    labels = (rng.random(n) < scores).astype(int)
+    rows = [(str(g), int(y), float(sc)) for g, y, sc in zip(groups, labels, scores)]
+    df = spark.createDataFrame(rows, "g string, label int, score double").repartition(6)
+    hist = M.score_histogram(df, ["g"], "label", "score")
+    got = M.prefix_below(hist, ["g"], "score", ["pos", "neg"], ranges=16).collect()
+    assert len(got) == hist.count()
+    for r in got:
+        sel = groups == r["g"]
+        below = sel & (scores < r["score"])
+        assert r["pos_below"] == int((labels[below] == 1).sum())
+        assert r["neg_below"] == int((labels[below] == 0).sum())
+        assert r["pos_total"] == int((labels[sel] == 1).sum())
+    auc = {r["g"]: r["roc_auc"] for r in M.roc_auc(df, ["g"], "label", "score").collect()}
+    for g in ("hot", "cold"):
+        want = _brute_auc([r for r in rows if r[0] == g])
+        assert auc[g] == pytest.approx(want, abs=1e-12)
+
+
 def test_confusion_rates_keep_zero_cells(spark):
     rows = [("x", 0, 0), ("x", 0, 0), ("y", 1, 1)]
     df = spark.createDataFrame(rows, "g string, label int, prediction int")
