@@ -142,6 +142,26 @@ def threshold_sweep(df: DataFrame, group_cols: list[str], label: str = "label",
     )
 
 
+def calibration_bins(df: DataFrame, group_cols: list[str], label: str = "label", score: str = "score",
+                     bins: int = 10) -> DataFrame:
+    """Reliability table per group: scores in [0, 1] fall in ``bins``
+    equal-width bins (1.0 in the top one); per bin the rows, attacks, attack
+    share, mean score and the gap between the two. Null, NaN and
+    out-of-range scores are left out. One aggregation keyed by (group, bin),
+    combined on the map side."""
+    s = F.col(score)
+    valid = s.isNotNull() & ~F.isnan(s) & (s >= 0) & (s <= 1)
+    b = F.least(F.floor(s * bins), F.lit(bins - 1)).cast("int")
+    agg = df.where(valid).groupBy(*group_cols, b.alias("bin")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        count_if(F.col(label) == 1).cast("bigint").alias("attacks"),
+        F.avg(s).alias("mean_score"))
+    share = F.col("attacks") / F.col("rows")
+    return agg.select(*group_cols, "bin", (F.col("bin") / bins).alias("bin_low"),
+                      ((F.col("bin") + 1) / bins).alias("bin_high"), "rows", "attacks",
+                      share.alias("attack_share"), "mean_score", (share - F.col("mean_score")).alias("gap"))
+
+
 def classification_report(counts: DataFrame, group_cols: list[str]) -> DataFrame:
     """Per group five rows: classes '0' and '1' (precision, recall, F1,
     support), 'accuracy' (all three equal accuracy, support = accuracy),

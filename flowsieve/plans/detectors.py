@@ -52,6 +52,14 @@ def detector_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     return M.threshold_sweep(scored, ["detector"], "Label_binary", "score")
 
 
+def score_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Whether detector scores behave as probabilities: per detector and
+    tenth of the score range, the labelled attack share against the mean
+    score (a reliability table)."""
+    scored = _scored(spark, root, require_decision=False)
+    return M.calibration_bins(scored, ["detector"], "Label_binary", "score")
+
+
 def detector_recall_by_attack(spark: SparkSession, root: str) -> DataFrame:
     """Share of each attack's scored flows that each detector flagged."""
     scored = _scored(spark, root).withColumn("attack", X.clean_label("label"))
