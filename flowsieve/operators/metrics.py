@@ -142,6 +142,24 @@ def threshold_sweep(df: DataFrame, group_cols: list[str], label: str = "label",
     )
 
 
+def nearest_rank_quantiles(df: DataFrame, group_cols: list[str], value: str,
+                           probs: dict[str, float]) -> DataFrame:
+    """Exact nearest-rank quantiles per group: for each name -> p in
+    ``probs``, the smallest value whose cumulative share of the group's
+    non-null values reaches p; plus ``rows``, the count of those values.
+
+    Values are counted per (group, distinct value) first (map-side
+    combined), and the cumulative counts come from :func:`prefix_below`, so
+    a group with most of the rows is still spread over many tasks."""
+    hist = (df.where(F.col(value).isNotNull()).groupBy(*group_cols, value)
+            .agg(F.count(F.lit(1)).alias("n")))
+    cum = prefix_below(hist, group_cols, value, ["n"])
+    share = (F.col("n_below") + F.col("n")) / F.col("n_total")
+    return cum.groupBy(*group_cols).agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        *[F.min(F.when(share >= p, F.col(value))).alias(name) for name, p in probs.items()])
+
+
 def calibration_bins(df: DataFrame, group_cols: list[str], label: str = "label", score: str = "score",
                      bins: int = 10) -> DataFrame:
     """Reliability table per group: scores in [0, 1] fall in ``bins``

@@ -96,6 +96,22 @@ def test_prefix_sums_across_many_score_ranges(spark):
         assert auc[g] == pytest.approx(want, abs=1e-12)
 
 
+def test_nearest_rank_quantiles_match_sorted_values(spark):
+    rng = np.random.default_rng(5)
+    n = 3000
+    groups = rng.choice(["big", "small"], size=n, p=[0.95, 0.05])
+    values = np.round(rng.exponential(30.0, size=n), 1) - 5.0     # ties and negative values
+    rows = [(str(g), float(v)) for g, v in zip(groups, values)] + [("big", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r["g"]: r for r in M.nearest_rank_quantiles(df, ["g"], "v", {"p50": 0.5, "p95": 0.95}).collect()}
+    for g in ("big", "small"):
+        vals = np.sort(values[groups == g])
+        assert got[g]["rows"] == len(vals)
+        for name, p in (("p50", 0.5), ("p95", 0.95)):
+            idx = math.ceil(p * len(vals)) - 1
+            assert got[g][name] == vals[idx]
+
+
 def test_confusion_rates_keep_zero_cells(spark):
     rows = [("x", 0, 0), ("x", 0, 0), ("y", 1, 1)]
     df = spark.createDataFrame(rows, "g string, label int, prediction int")
