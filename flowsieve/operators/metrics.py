@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.expressions import count_if, safe_div
-from flowsieve.operators.joins import join_small
 
 
 def confusion_counts(df: DataFrame, group_cols: list[str], label: str = "label",
@@ -63,7 +62,9 @@ def _score_ranges(hist: DataFrame, group_cols: list[str], score: str, ranges: in
     quantile boundaries below the score. Equal scores share a range."""
     fracs = [i / ranges for i in range(1, ranges)]
     bounds = hist.groupBy(*group_cols).agg(F.percentile_approx(score, fracs).alias("_bounds"))
-    out = join_small(hist, bounds, group_cols).withColumn("_range", F.lit(0))
+    # One row per group: adaptive execution broadcasts it once its measured
+    # size is under the broadcast threshold, and shuffles it otherwise.
+    out = hist.join(bounds, group_cols).withColumn("_range", F.lit(0))
     step = ranges // 2
     while step >= 1:
         nxt = F.col("_range") + step
@@ -94,7 +95,7 @@ def prefix_below(hist: DataFrame, group_cols: list[str], score: str, value_cols:
         *[F.sum(f"_r_{c}").over(whole).alias(f"{c}_total") for c in value_cols])
     within = (Window.partitionBy(*group_cols, "_range").orderBy(score)
               .rowsBetween(Window.unboundedPreceding, -1))
-    out = join_small(ranged, offsets, [*group_cols, "_range"])
+    out = ranged.join(offsets, [*group_cols, "_range"])
     return out.select(
         *hist.columns,
         *[(F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(f"{c}_below")
@@ -160,6 +161,21 @@ def nearest_rank_quantiles(df: DataFrame, group_cols: list[str], value: str,
         *[F.min(F.when(share >= p, F.col(value))).alias(name) for name, p in probs.items()])
 
 
+def exact_medians(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
+    """Exact median of the non-null values per group (mean of the two middle
+    values for an even count), from per-(group, value) counts and
+    :func:`prefix_below`; no task holds all values of a group."""
+    hist = (df.where(F.col(value).isNotNull()).groupBy(*group_cols, value)
+            .agg(F.count(F.lit(1)).alias("n")))
+    cum = prefix_below(hist, group_cols, value, ["n"])
+    reached = F.col("n_below") + F.col("n")
+    low_rank = F.floor((F.col("n_total") + 1) / 2)
+    high_rank = F.floor(F.col("n_total") / 2) + 1
+    return cum.groupBy(*group_cols).agg(
+        ((F.min(F.when(reached >= low_rank, F.col(value)))
+          + F.min(F.when(reached >= high_rank, F.col(value)))) / 2).alias("median"))
+
+
 def calibration_bins(df: DataFrame, group_cols: list[str], label: str = "label", score: str = "score",
                      bins: int = 10) -> DataFrame:
     """Reliability table per group: scores in [0, 1] fall in ``bins``

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions import expressions as X
 from flowsieve.functions.columns import LABEL_COLUMN, REQUIRED_FEATURES, TARGET_COLUMN
+from flowsieve.operators.metrics import exact_medians
 
 # Relative rank error of the one-pass approximate medians (percentile_approx
 # accuracy 10,000 gives 1e-4, ten times inside the 1e-3 the job promises).
@@ -39,15 +40,18 @@ def training_medians(train: DataFrame, features: list[str]) -> DataFrame:
     """Exact median of each feature's finite training values (mean of the two
     middle values for an even count, 0.0 when there is none) and the count.
 
-    Spark's ``median`` keeps a value -> count map per feature; it is exact,
-    and partial maps merge per feature. For very large splits use
-    :func:`approx_training_medians` (one pass, bounded memory).
+    Values are counted per (feature, distinct value) on the map side, and
+    the middle ranks are found from running counts split over value ranges
+    (:func:`flowsieve.operators.metrics.exact_medians`), so no task holds all
+    values of a feature. :func:`approx_training_medians` is the one-pass
+    alternative with bounded memory.
     """
     long = feature_long(train, features)
-    return (long.groupBy("position", "column")
-            .agg(F.median("value").alias("_m"), F.count("value").cast("bigint").alias("finite_values"))
+    counts = long.groupBy("position", "column").agg(F.count("value").cast("bigint").alias("finite_values"))
+    medians = exact_medians(long, ["position", "column"], "value")
+    return (counts.join(medians, ["position", "column"], "left")
             .select(F.col("position").cast("int").alias("position"), F.col("column").alias("feature"),
-                    F.coalesce(F.col("_m"), F.lit(0.0)).alias("median"), "finite_values"))
+                    F.coalesce(F.col("median"), F.lit(0.0)).alias("median"), "finite_values"))
 
 
 def approx_training_medians(train: DataFrame, features: list[str],
