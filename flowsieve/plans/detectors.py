@@ -4,7 +4,9 @@ Scores are de-duplicated by score_id and joined to the flow label on
 flow_uid. Both sides are hash-partitioned on flow_uid by their
 de-duplication, so the join itself adds no shuffle. Per-detector metrics
 are aggregates of the joined rows; score-ordered metrics (ROC-AUC,
-threshold sweep) first collapse rows to one per distinct score.
+threshold sweep, delay percentiles) first collapse rows to one per distinct
+value and then take running sums split over value ranges, so one busy
+detector does not end up in one task.
 """
 
 from __future__ import annotations
