@@ -9,30 +9,36 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps (windows are aligned to UTC),
-# adaptive execution for runtime re-planning and skew splitting.
+# adaptive execution for runtime re-planning and skew splitting, and a
+# RocksDB state store so streaming de-duplication state can outgrow memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "flowsieve",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "flowsieve",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the defaults above.
 
-    On a cluster pass ``master=None`` to keep the launcher's master and size
-    ``shuffle_partitions`` to the data (about 128-256 MB per partition).
+    On a cluster pass ``master=None`` to keep the launcher's master. Leave
+    ``shuffle_partitions`` unset to keep the launcher's value, or size it to
+    the data (about 128-256 MB per partition); adaptive execution coalesces
+    partitions that turn out small.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
