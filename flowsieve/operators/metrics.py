@@ -9,10 +9,13 @@ over score ranges.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.expressions import count_if, safe_div
+from flowsieve.session import scratch_path
 
 
 def confusion_counts(df: DataFrame, group_cols: list[str], label: str = "label",
@@ -85,6 +88,12 @@ def prefix_below(hist: DataFrame, group_cols: list[str], score: str, value_cols:
     of all lower ranges come from a small (group, range) table, and the sums
     within a range from a window over that range alone."""
     ranges = max(2, 1 << (max(ranges, 2) - 1).bit_length())
+    # The histogram is read three times below; write it once as a table in
+    # the shared checkpoint folder so the pass over the input runs once.
+    spark = hist.sparkSession
+    path = scratch_path(spark, f"histogram-{uuid.uuid4().hex}")
+    hist.write.parquet(path)
+    hist = spark.read.parquet(path)
     ranged = _score_ranges(hist, group_cols, score, ranges)
     per_range = ranged.groupBy(*group_cols, "_range").agg(*[F.sum(c).alias(f"_r_{c}") for c in value_cols])
     lower = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -144,10 +153,12 @@ def threshold_sweep(df: DataFrame, group_cols: list[str], label: str = "label",
 
 
 def nearest_rank_quantiles(df: DataFrame, group_cols: list[str], value: str,
-                           probs: dict[str, float]) -> DataFrame:
+                           probs: dict[str, float], extra_aggs: list | None = None) -> DataFrame:
     """Exact nearest-rank quantiles per group: for each name -> p in
     ``probs``, the smallest value whose cumulative share of the group's
     non-null values reaches p; plus ``rows``, the count of those values.
+    ``extra_aggs`` are further aggregates over the (value, ``n``) count
+    table, such as the maximum or a count of values in some range.
 
     Values are counted per (group, distinct value) first (map-side
     combined), and the cumulative counts come from :func:`prefix_below`, so
@@ -158,7 +169,8 @@ def nearest_rank_quantiles(df: DataFrame, group_cols: list[str], value: str,
     share = (F.col("n_below") + F.col("n")) / F.col("n_total")
     return cum.groupBy(*group_cols).agg(
         F.sum("n").cast("bigint").alias("rows"),
-        *[F.min(F.when(share >= p, F.col(value))).alias(name) for name, p in probs.items()])
+        *[F.min(F.when(share >= p, F.col(value))).alias(name) for name, p in probs.items()],
+        *(extra_aggs or []))
 
 
 def exact_medians(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:

@@ -95,12 +95,11 @@ def detector_score_latency(spark: SparkSession, root: str) -> DataFrame:
     joined = store.detector_scores().join(flows, "flow_uid", "inner")
     delay = (F.unix_micros("scored_at") - F.unix_micros("timestamp")) / F.lit(1e6)
     with_delay = joined.select("detector", delay.alias("delay"))
-    quantiles = M.nearest_rank_quantiles(with_delay, ["detector"], "delay",
-                                         {"p50_delay": 0.5, "p95_delay": 0.95})
-    extremes = with_delay.groupBy("detector").agg(
-        F.max("delay").alias("max_delay"), X.count_if(F.col("delay") < 0).alias("negative_delays"))
-    return quantiles.join(extremes, "detector").select(
-        "detector", "rows", "p50_delay", "p95_delay", "max_delay", "negative_delays")
+    return M.nearest_rank_quantiles(
+        with_delay, ["detector"], "delay", {"p50_delay": 0.5, "p95_delay": 0.95},
+        extra_aggs=[F.max("delay").alias("max_delay"),
+                    F.sum(F.when(F.col("delay") < 0, F.col("n")).otherwise(0)).cast("bigint")
+                    .alias("negative_delays")])
 
 
 def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
