@@ -50,18 +50,22 @@ def build_session(master: str | None = "local[*]", app_name: str = "flowsieve",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` as the cluster sets it. Only when it is
-    unset (a local session, a test) a fresh folder under the system temp dir is
-    made and registered, so that lineage cuts still work.
+    It is the one the cluster names in ``spark.checkpoint.dir``. Only a local
+    session without that setting gets a fresh folder under the system's
+    temporary one; executors of a cluster could not share such a folder, so
+    there the setting is required.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(configured)
         return configured
-    local = tempfile.mkdtemp(prefix="flowsieve-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if context.getCheckpointDir() is None:
+        if not context.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="flowsieve-ckpt-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
