@@ -25,13 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.llm import bitmaps
 from flowsieve.llm import words as W
 from flowsieve.session import checkpoint_root
 
 SPAN_WORDS = 10
 RUN_WORDS = 5
 WINDOW_RUNS = SPAN_WORDS - RUN_WORDS + 1
-BITMAP_BITS = 26
 
 _FINGERPRINT = "struct<at:long,size:long,hash:long,around:array<long>>"
 
@@ -42,11 +42,11 @@ def _fingerprints(words: W.Words, whole_sizes: list[int]) -> tuple[np.ndarray, n
     runs, borders = W.shingles(words, RUN_WORDS)
     own = np.diff(borders)
     if len(runs) >= WINDOW_RUNS:
-        least = np.lib.stride_tricks.sliding_window_view(runs, WINDOW_RUNS).min(axis=1)
+        least = W.sliding(np.minimum, runs, WINDOW_RUNS)
         last = np.repeat(borders[1:], own)[:len(least)]
         least = np.where(np.arange(len(least)) + WINDOW_RUNS <= last, least, np.uint64(0))
         padded = np.concatenate((np.zeros(WINDOW_RUNS - 1, np.uint64), least, np.zeros(WINDOW_RUNS - 1, np.uint64)))
-        chosen = np.flatnonzero((np.lib.stride_tricks.sliding_window_view(padded, WINDOW_RUNS).max(axis=1) == runs)
+        chosen = np.flatnonzero((W.sliding(np.maximum, padded, WINDOW_RUNS) == runs)
                                 & (np.repeat(own, own) >= WINDOW_RUNS))
         positions.append(chosen + np.repeat(words.first[:-1] - borders[:-1], own)[chosen])
         sizes.append(np.full(len(chosen), SPAN_WORDS))
@@ -76,7 +76,6 @@ def _fingerprinted(table: DataFrame, key: str, whole_sizes: list[int] | None, bi
     """Words and fingerprints of each row; ``whole_sizes`` None looks up short texts as a whole."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.frombuffer(bitmap.value, np.uint8) if bitmap else None
         for batch in batches:
             data, borders = W.text_bytes(batch.column(1))
             for lo, hi in W.groups(borders):
@@ -86,8 +85,7 @@ def _fingerprinted(table: DataFrame, key: str, whole_sizes: list[int] | None, bi
                 if whole_sizes is None:
                     wanted = (size == SPAN_WORDS) | (words.counts[text] == size)
                 else:
-                    bit = hashes >> np.uint64(64 - BITMAP_BITS)
-                    wanted = known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+                    wanted = bitmaps.contains(bitmap.value, hashes >> np.uint64(64 - bitmaps.SIZE))
                 order = np.flatnonzero(wanted)
                 order = order[np.argsort(text[order], kind="stable")]
                 at, size, hashes, text = at[order], size[order], hashes[order], text[order]
@@ -117,15 +115,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     marks = (_fingerprinted(benchmark, "item_id", None).select("item_id", F.explode("found").alias("f"))
              .select("item_id", "f.*").distinct().checkpoint())
-    # At most 2^26 bits reach the driver, in rows of 4 KB each, and at most nine sizes.
-    bit = F.shiftrightunsigned("hash", 64 - BITMAP_BITS) + 1
-    filled = marks.select(bit.alias("b")).groupBy(F.bitmap_bucket_number("b").alias("k")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("b")).alias("bits")).collect()
-    bitmap = bytearray(1 << (BITMAP_BITS - 3))
-    for row in filled:
-        bitmap[(row["k"] - 1) * 4096:row["k"] * 4096] = row["bits"]
+    bitmap = bitmaps.bitmap_of(marks, F.shiftrightunsigned("hash", 64 - bitmaps.SIZE))
+    # At most nine rows.
     sizes = [r["size"] for r in marks.where(f"size < {SPAN_WORDS}").select("size").distinct().collect()]
-    shared = docs.sparkSession.sparkContext.broadcast(bytes(bitmap))
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
     read = _fingerprinted(docs, "doc_id", sizes, shared).checkpoint()
 
     reach = SPAN_WORDS - RUN_WORDS

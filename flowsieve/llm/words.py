@@ -153,3 +153,12 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         part = padded[at + j]
         total += np.where(at + j < last, part, np.uint64(0)) if short else part
     return mix(total), borders
+
+
+def sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``choose`` (minimum or maximum) over every ``width`` consecutive values, from spans of doubling width."""
+    reach, out = 1, values
+    while 2 * reach <= width:
+        out = choose(out[:-reach], out[reach:])
+        reach *= 2
+    return choose(out[:len(out) - (width - reach)], out[width - reach:]) if width > reach else out
