@@ -10,9 +10,12 @@ The steps keep large groups apart from the number of pairs:
 1. Documents with equal sets form a class; only its least ``doc_id`` goes on.
 2. In each band bucket, members are compared with one pivot, the member that
    shares most buckets with others. Copies of one original thereby meet in a star.
-3. Only members that are still in different components are compared with each
-   other, if two bits of evidence allow it: set sizes and one-bit sketches of
-   the signatures, whose distance excludes far pairs with an error under 1e-8.
+3. Members of buckets that still hold several components may have other links.
+   A linked document shares most of its shingles, so those with too many
+   shingles of their own are done. The others are compared across components, if
+   the numbers of their shingles and sketches of the signatures (four bits of
+   each value) allow a link; sketches exclude a true one with a probability of
+   about 1e-6.
 4. Links give connected components, and each keeps its least ``doc_id``.
 
 With the default bands a pair at the threshold is missed with a probability of
@@ -30,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm import words as W
@@ -43,9 +46,6 @@ BAND_VALUES = 5
 _HASHES = BANDS * BAND_VALUES // 2
 _FACTORS = (np.random.default_rng(20240229).integers(1 << 16, 1 << 32, _HASHES, dtype=np.uint64)
             .astype(np.uint32) | np.uint32(1))
-#: Greatest number of differing bits, of BANDS * BAND_VALUES, between sketches of linked documents: seven
-#: standard deviations above the mean at similarity 0.8.
-SKETCH_DISTANCE = 43
 
 
 def _distinct_shingles(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -101,11 +101,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys += np.arange(1, BANDS + 1, dtype=np.uint64)
             for j in range(BAND_VALUES):
                 keys = W.mix(keys * np.uint64(0x9E3779B97F4A7C15) + banded[:, :, j])
-            bits = (W.mix(values.astype(np.uint64)) & np.uint64(1)).astype(np.uint8)
-            packed = np.packbits(bits, axis=1)
-            padded = np.zeros((len(full), -(-packed.shape[1] // 8) * 8), np.uint8)
-            padded[:, :packed.shape[1]] = packed
-            sketch = padded.view(np.uint64)
+            parts = (W.mix(values.astype(np.uint64)) & np.uint64(15)).astype(np.uint8)
+            sketch = np.ascontiguousarray(parts[:, ::2] << 4 | parts[:, 1::2]).view(np.uint64)
         yield pa.RecordBatch.from_arrays(
             [ids, pa.array(sizes.astype(np.int64)), pa.array(digest[0].view(np.int64)), pa.array(digest[1].view(np.int64)),
              _lists(keys.ravel(), np.concatenate(([0], np.cumsum(np.where(sizes > 0, BANDS, 0))))),
@@ -130,6 +127,29 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _may_be_similar(sketch: Column, other: Column, percent: int) -> Column:
+    """Whether two sketches differ in no more values than those of linked documents do: five standard deviations above the mean."""
+    n, differ = BANDS * BAND_VALUES, (1 - percent / 100) * 15 / 16
+    differing = F.lit(0)
+    for i in range(n // 16):
+        bits = sketch[i].bitwiseXOR(other[i])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        differing += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return differing <= round(n * differ + 5 * (n * differ * (1 - differ)) ** 0.5)
+
+
+def _without_loners(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Members with ``common``, the number of their shingles that other members have, unless it is too low for a link."""
+    sets = (texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .mapInArrow(_sets, "doc_id long, shingles array<long>"))
+    own = (sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+           .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+           .groupBy("doc_id").agg(F.count("*").alias("own")))
+    return (members.join(own, "doc_id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+            .where(100 * F.col("common") >= percent * F.col("n_shingles")).drop("own"))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Component of every document under the links of at least ``percent`` per cent similarity.
 
@@ -145,7 +165,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     heads = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
     heads = heads.dropDuplicates(["doc_id"])
 
-    members = heads.select("doc_id", "n_shingles", "sketch", F.explode("bands").alias("bucket"))
+    members = heads.select("doc_id", "n_shingles", "bands", "sketch", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = members.join(crowded, "bucket").checkpoint()
     shared = members.groupBy("doc_id").agg(F.sum("n").alias("shared"))
@@ -161,15 +181,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         "component", F.coalesce("component", "doc_id"))
     open_buckets = (apart.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
                     .where("lo != hi").select("bucket"))
-    apart = apart.join(open_buckets, "bucket", "left_semi").select("bucket", "doc_id", "n_shingles", "sketch", "component")
+    apart = apart.join(open_buckets, "bucket", "left_semi").select("bucket", "doc_id", "n_shingles", "bands", "sketch", "component")
+    apart = _without_loners(apart.checkpoint(), texts, percent)
     x, y = apart.alias("x"), apart.alias("y")
-    differing = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i]))
-                    for i in range(-(-BANDS * BAND_VALUES // 64)))
+    most = F.least("x.common", "y.common")  # two members share no more than this
     rest = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") > F.col("y.doc_id"))
                    & (F.col("x.component") != F.col("y.component"))
-                   & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-                   & (differing <= SKETCH_DISTANCE))
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+                   & (100 * most >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - most))
+                   & _may_be_similar(F.col("x.sketch"), F.col("y.sketch"), percent)
+                   & (F.array_intersect("x.bands", "y.bands")[0] == F.col("x.bucket")))
+            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
             .join(star, ["a", "b"], "left_anti"))
     links = links.union(_confirmed(rest.checkpoint(), texts, percent))
 
