@@ -18,18 +18,26 @@ empty result. Other columns of the input are ignored.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.llm import words as W
 from flowsieve.session import checkpoint_root
 
 #: Most words whose ids a Python worker remembers; it starts afresh when full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+#: Words are also cut where an ASCII letter is followed by punctuation. An apostrophe may belong to the letters after it.
+CUTS = (np.isin(np.arange(256), list(string.ascii_letters.encode())),
+        np.isin(np.arange(256), list(string.punctuation.replace("'", "").encode())))
 #: Pieces of one length are ranked in this many independent parts.
 RANK_PARTS = 1024
 
@@ -37,6 +45,53 @@ PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long
 PLACE_COLUMNS = PIECE_COLUMNS + ", sequence_id long, offset long"
 
 
+class WordIds:
+    """Token ids of the words met so far, by word hash."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.clear()
+
+    def clear(self) -> None:
+        self.place: dict[int, int] = {}
+        self.ids = np.zeros(0, "<u4")
+        self.ends = np.zeros(1, np.int64)
+
+    def of_texts(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts between ``borders``, one after the other, and where each text's begin."""
+        # The tokenizer ignores case, but not in the names of its special tokens.
+        fold = b"<|" not in data[borders[0]:borders[-1]].tobytes()
+        words = W.split_words(data, borders, W.WHITE_SPACE, fold, CUTS if fold else None)
+        hashes, first, each = np.unique(words.hash, return_index=True, return_inverse=True)
+        if not fold or len(self.place) + len(hashes) > REMEMBERED_WORDS:
+            self.clear()
+        known = hashes.tolist()
+        fresh = [i for i, word in enumerate(known) if word not in self.place]
+        if fresh:
+            whole, starts, ends = words.data.tobytes(), words.start[first], words.end[first]
+            found = self.tokenizer.encode_batch_fast([whole[starts[i]:ends[i]].decode("utf-8", "replace") for i in fresh],
+                                                     add_special_tokens=False)
+            ids = [code.ids for code in found]
+            self.place.update(zip((known[i] for i in fresh), range(len(self.ends) - 1, len(self.ends) - 1 + len(fresh))))
+            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(own) for own in ids])))
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), "<u4")))
+        place = np.array([self.place[word] for word in known], np.int64)[each]
+        if not fold:
+            self.place.clear()
+        sizes = self.ends[place + 1] - self.ends[place]
+        begins = np.concatenate(([0], np.cumsum(sizes)))
+        return self.ids[np.arange(begins[-1]) + np.repeat(self.ends[place] - begins[:-1], sizes)], begins[words.first]
+
+
+@lru_cache(maxsize=1)
+def _word_ids(definition: str) -> WordIds:
+    """Kept by a Python worker from one task to the next."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return WordIds(Tokenizer.from_str(definition))
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
                  with_ids: bool = False) -> DataFrame:
     """Tokenize whole texts and cut what is longer than ``capacity``.
@@ -45,42 +100,32 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     piece: its number, start and length in ids, and the CRC-32 of the ids as
     little-endian 32-bit numbers; ``with_ids`` adds the ids themselves.
     ``tokenizer_file`` is read by the driver, so executors need no copy. The
-    tokenizer must not join text across blanks, which lets a worker encode each
-    distinct word once.
+    tokenizer must ignore case and white space and treat letters apart from
+    punctuation, which lets a worker encode each distinct word once.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([end_id], "<u4").tobytes()
-
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition.value)
-        known: dict[str, bytes] = {}
-        for frame in frames:
-            for at in range(0, len(frame), 500):
-                part = frame.iloc[at:at + 500]
-                words = [text.replace("\n", " ").split(" ") if text else [] for text in part["text"]]
-                fresh = list(set().union(*words).difference(known))
-                if len(known) + len(fresh) > REMEMBERED_WORDS:
-                    known = {}
-                    fresh = list(set().union(*words))
-                for word, code in zip(fresh, tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-                    known[word] = np.array(code.ids, "<u4").tobytes()
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _word_ids(definition.value)
+        for batch in batches:
+            data, borders = W.text_bytes(batch.column(1))
+            for lo, hi in W.groups(borders):
+                ids, begins = words.of_texts(data, borders[lo:hi + 1])
                 rows = []
-                for doc_id, text in zip(part["doc_id"], words):
-                    ids = b"".join([known[word] for word in text]) + end
-                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        own = ids[start:start + 4 * capacity]
+                for doc_id, first, last in zip(batch.column(0).slice(lo, hi - lo).to_pylist(), begins[:-1], begins[1:]):
+                    whole = ids[first:last].tobytes() + end
+                    for piece, start in enumerate(range(0, len(whole), 4 * capacity)):
+                        own = whole[start:start + 4 * capacity]
                         row = (doc_id, piece, start // 4, len(own) // 4, zlib.crc32(own))
-                        rows.append((*row, np.frombuffer(own, "<u4").astype("int32")) if with_ids else row)
-                names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
-                out = pd.DataFrame(rows, columns=names)
-                yield out.astype({"doc_id": "Int64"})
+                        rows.append((*row, np.frombuffer(own, "<i4")) if with_ids else row)
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     schema = PIECE_COLUMNS + (", ids array<int>" if with_ids else "")
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(cut, schema)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
 
 
 class OpenCapacities:

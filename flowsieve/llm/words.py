@@ -112,8 +112,11 @@ def groups(borders: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def split_words(data: np.ndarray, borders: np.ndarray, separators: np.ndarray,
-                fold_case: bool = True) -> Words:
-    """Find the words of the texts between ``borders``; ``fold_case`` lets A-Z equal a-z."""
+                fold_case: bool = True, cuts: tuple[np.ndarray, np.ndarray] | None = None) -> Words:
+    """Find the words of the texts between ``borders``; ``fold_case`` lets A-Z equal a-z.
+
+    ``cuts`` are two classes of bytes: a word also ends where one of the first is followed by one of the second.
+    """
     origin = borders - borders[0]
     data = data[borders[0]:borders[-1]]
     n = len(data)
@@ -123,6 +126,8 @@ def split_words(data: np.ndarray, borders: np.ndarray, separators: np.ndarray,
     inside = ~separators[data]
     fresh = np.zeros(n + 1, bool)
     fresh[origin] = True
+    if cuts:
+        fresh[1:-1] |= cuts[0][data[:-1]] & cuts[1][data[1:]]
     before = np.concatenate(([False], inside))
     after = np.concatenate((inside, [False]))
     start = np.flatnonzero(after & (~before | fresh))
