@@ -165,7 +165,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     heads = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
     heads = heads.dropDuplicates(["doc_id"])
 
-    members = heads.select("doc_id", "n_shingles", "bands", "sketch", F.explode("bands").alias("bucket"))
+    members = heads.select("doc_id", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = members.join(crowded, "bucket").checkpoint()
     shared = members.groupBy("doc_id").agg(F.sum("n").alias("shared"))
@@ -181,8 +181,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         "component", F.coalesce("component", "doc_id"))
     open_buckets = (apart.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
                     .where("lo != hi").select("bucket"))
-    apart = apart.join(open_buckets, "bucket", "left_semi").select("bucket", "doc_id", "n_shingles", "bands", "sketch", "component")
-    apart = _without_loners(apart.checkpoint(), texts, percent)
+    apart = apart.join(open_buckets, "bucket", "left_semi").select("bucket", "doc_id", "component").checkpoint()
+    signs = _without_loners(heads.join(apart.select("doc_id").distinct(), "doc_id", "left_semi"), texts, percent)
+    apart = apart.join(signs.select("doc_id", "n_shingles", "common", "bands", "sketch"), "doc_id")
     x, y = apart.alias("x"), apart.alias("y")
     most = F.least("x.common", "y.common")  # two members share no more than this
     rest = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") > F.col("y.doc_id"))
