@@ -8,7 +8,10 @@ never depend on the size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +33,14 @@ def contains(bitmap: bytes, bits: np.ndarray) -> np.ndarray:
     """Whether each number is in the bitmap."""
     bits = bits.astype(np.int64)
     return np.frombuffer(bitmap, np.uint8)[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 > 0
+
+
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows (doc_id, text) that may have a ``doc_id`` of ``ids``, chosen before any text is shuffled."""
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap_of(ids, F.pmod("doc_id", F.lit(1 << SIZE))))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(contains(shared.value, batch.column(0).to_numpy() % (1 << SIZE))))
+
+    return texts.select("doc_id", "text").mapInArrow(choose, "doc_id long, text string")

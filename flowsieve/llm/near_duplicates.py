@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm import words as W
+from flowsieve.llm.bitmaps import texts_of
 from flowsieve.llm.components import components
 from flowsieve.session import checkpoint_root
 
@@ -117,8 +118,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose full sets reach the similarity; each set is made from its text anew."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = (texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
             .mapInArrow(_sets, "doc_id long, shingles array<long>"))
     common = F.size(F.array_intersect("s", "t"))
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("s")), "a")
@@ -140,8 +140,8 @@ def _may_be_similar(sketch: Column, other: Column, percent: int) -> Column:
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Members with ``common``, the number of their shingles that other members have, unless it is too low for a link."""
-    sets = (texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Members with ``common``, the number of their shingles that other documents have, unless it is too low for a link."""
+    sets = (texts_of(texts, members.select("doc_id"))
             .mapInArrow(_sets, "doc_id long, shingles array<long>"))
     own = (sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
            .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
@@ -163,7 +163,6 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     same = ["n_shingles", "digest", "digest2"]
     classes = signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("class_id"))
     heads = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    heads = heads.dropDuplicates(["doc_id"])
 
     members = heads.select("doc_id", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -173,7 +172,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
               .agg(F.max(F.struct("shared", (-F.col("doc_id")).alias("p"))).alias("m"))
               .select("bucket", (-F.col("m.p")).alias("pivot")))
     star = (members.join(pivots, "bucket").where("doc_id != pivot")
-            .select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct())
+            .select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct().checkpoint())
     links = _confirmed(star, texts, percent).checkpoint()
 
     found = components(links)
