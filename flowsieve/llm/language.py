@@ -18,6 +18,7 @@ order. Repeated rows get equal results.
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,7 +33,7 @@ UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 32
 SAMPLE_CHARACTERS = 20_000
 #: Most words whose costs a Python worker remembers; it starts afresh when full.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
 
 
 class SuffixAutomaton:
@@ -83,9 +84,9 @@ def letters(word: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def _parsers(samples: tuple[tuple[str, str], ...]) -> tuple[list[tuple[SuffixAutomaton, float]], dict[int, int], list]:
+def _parsers(samples: tuple[tuple[str, str], ...]) -> tuple[list[tuple[SuffixAutomaton, float]], dict[int, int], array]:
     """Automata with the cost of a phrase; costs of the words met so far, by hash."""
-    return [(SuffixAutomaton(text), math.log2(len(text) + 2)) for _, text in samples], {}, []
+    return [(SuffixAutomaton(text), math.log2(len(text) + 2)) for _, text in samples], {}, array("f")
 
 
 def learn_languages(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
@@ -108,6 +109,7 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) ->
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parsers, known, costs = _parsers(shared.value)
+        width = len(parsers) + 1
         for batch in batches:
             data, borders = W.text_bytes(batch.column(1))
             for lo, hi in W.groups(borders):
@@ -115,17 +117,16 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) ->
                 hashes, first, each = np.unique(words.hash, return_index=True, return_inverse=True)
                 if len(known) + len(hashes) > REMEMBERED_WORDS:
                     known.clear()
-                    costs.clear()
+                    del costs[:]
                 places = []
                 for word, start, end in zip(hashes.tolist(), words.start[first].tolist(), words.end[first].tolist()):
                     place = known.get(word)
                     if place is None:
                         text = letters(words.data[start:end].tobytes().decode("utf-8", "replace"))
-                        costs.append([p.phrases(f" {text} ") * bits for p, bits in parsers] + [1.0] if text
-                                     else [0.0] * (len(parsers) + 1))
-                        place = known[word] = len(costs) - 1
+                        place = known[word] = len(costs) // width
+                        costs.extend([p.phrases(f" {text} ") * bits for p, bits in parsers] + [1.0] if text else [0.0] * width)
                     places.append(place)
-                of_word = np.array([costs[p] for p in places]).reshape(-1, len(parsers) + 1)[each]
+                of_word = np.array([costs[i * width:(i + 1) * width] for i in places], np.float64).reshape(-1, width)[each]
                 sums = np.concatenate((np.zeros((1, of_word.shape[1])), np.cumsum(of_word, axis=0)))
                 totals = np.diff(sums[words.first], axis=0)
                 lettered = totals[:, -1] > 0.5

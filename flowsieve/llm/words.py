@@ -2,7 +2,7 @@
 
 The operators that compare texts need every word of every document. A Python
 loop over words would dominate their cost, so this module finds word borders
-and 64-bit word hashes for about a megabyte of texts at a time with array
+and 64-bit word hashes for half a megabyte of texts at a time with array
 operations. It works on UTF-8 bytes: all separators are ASCII, so a byte of
 0x80 or more always belongs to a word.
 """
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in groups of about this many bytes; a longer text is a group of its own.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 19
 
 _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 0x41) & (_BYTES <= 0x5A)
