@@ -18,7 +18,6 @@ order. Repeated rows get equal results.
 from __future__ import annotations
 
 import math
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,7 +32,7 @@ UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 32
 SAMPLE_CHARACTERS = 20_000
 #: Most words whose costs a Python worker remembers; it starts afresh when full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class SuffixAutomaton:
@@ -83,10 +82,33 @@ def letters(word: str) -> str:
     return "".join(filter(str.isalpha, word.lower()))
 
 
-@lru_cache(maxsize=2)
-def _parsers(samples: tuple[tuple[str, str], ...]) -> tuple[list[tuple[SuffixAutomaton, float]], dict[int, int], array]:
-    """Automata with the cost of a phrase; costs of the words met so far, by hash."""
-    return [(SuffixAutomaton(text), math.log2(len(text) + 2)) for _, text in samples], {}, array("f")
+class Parsers:
+    """Automata with the cost of a phrase, and the costs of the words met so far."""
+
+    def __init__(self, samples: tuple[tuple[str, str], ...]):
+        self.automata = [(SuffixAutomaton(text), math.log2(len(text) + 2)) for _, text in samples]
+        self.table = W.WordTable(REMEMBERED_WORDS)
+        self.known = self.none = np.zeros((0, len(samples) + 1), np.float32)
+
+    def costs(self, words: W.Words) -> np.ndarray:
+        """Cost of each word in each language, and 1 if it has a letter."""
+        hashes, first, each = np.unique(words.hash, return_index=True, return_inverse=True)
+        number, fresh, emptied = self.table.number(hashes)
+        if emptied:
+            self.known = self.none
+        whole, rows = words.data.tobytes(), []
+        for start, end in zip(words.start[first[fresh]].tolist(), words.end[first[fresh]].tolist()):
+            text = letters(whole[start:end].decode("utf-8", "replace"))
+            rows.append([a.phrases(f" {text} ") * bits for a, bits in self.automata] + [1.0] if text else [0.0] * self.none.shape[1])
+        if rows:
+            self.known = np.concatenate((self.known, np.array(rows, np.float32)))
+        return self.known[number[each]]
+
+
+@lru_cache(maxsize=1)
+def _parsers(samples: tuple[tuple[str, str], ...]) -> Parsers:
+    """Kept by a Python worker from one task to the next."""
+    return Parsers(samples)
 
 
 def learn_languages(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
@@ -108,30 +130,16 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) ->
     shared = docs.sparkSession.sparkContext.broadcast(samples)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parsers, known, costs = _parsers(shared.value)
-        width = len(parsers) + 1
+        parsers = _parsers(shared.value)
         for batch in batches:
             data, borders = W.text_bytes(batch.column(1))
             for lo, hi in W.groups(borders):
                 words = W.split_words(data, borders[lo:hi + 1], W.WHITE_SPACE)
-                hashes, first, each = np.unique(words.hash, return_index=True, return_inverse=True)
-                if len(known) + len(hashes) > REMEMBERED_WORDS:
-                    known.clear()
-                    del costs[:]
-                places = []
-                for word, start, end in zip(hashes.tolist(), words.start[first].tolist(), words.end[first].tolist()):
-                    place = known.get(word)
-                    if place is None:
-                        text = letters(words.data[start:end].tobytes().decode("utf-8", "replace"))
-                        place = known[word] = len(costs) // width
-                        costs.extend([p.phrases(f" {text} ") * bits for p, bits in parsers] + [1.0] if text else [0.0] * width)
-                    places.append(place)
-                of_word = np.array([costs[i * width:(i + 1) * width] for i in places], np.float64).reshape(-1, width)[each]
-                sums = np.concatenate((np.zeros((1, of_word.shape[1])), np.cumsum(of_word, axis=0)))
+                sums = np.concatenate((np.zeros((1, len(samples) + 1)), np.cumsum(parsers.costs(words), axis=0, dtype=np.float64)))
                 totals = np.diff(sums[words.first], axis=0)
                 lettered = totals[:, -1] > 0.5
-                best, score = np.full(len(totals), len(parsers)), np.zeros(len(totals))
-                if parsers:
+                best, score = np.full(len(totals), len(samples)), np.zeros(len(totals))
+                if samples:
                     least = totals[:, :-1].min(axis=1)
                     best = np.where(lettered, totals[:, :-1].argmin(axis=1), best)
                     score = np.where(lettered, 1 / np.exp2(np.maximum(least[:, None] - totals[:, :-1], -1000)).sum(axis=1), 0)

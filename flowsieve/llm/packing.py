@@ -34,7 +34,7 @@ from flowsieve.llm import words as W
 from flowsieve.session import checkpoint_root
 
 #: Most words whose ids a Python worker remembers; it starts afresh when full.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 #: Words are also cut where an ASCII letter is followed by punctuation. An apostrophe may belong to the letters after it.
 CUTS = (np.isin(np.arange(256), list(string.ascii_letters.encode())),
         np.isin(np.arange(256), list(string.punctuation.replace("'", "").encode())))
@@ -50,12 +50,11 @@ class WordIds:
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
-        self.clear()
+        self.table = W.WordTable(REMEMBERED_WORDS)
+        self.forget()
 
-    def clear(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids = np.zeros(0, "<u4")
-        self.ends = np.zeros(1, np.int64)
+    def forget(self) -> None:
+        self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def of_texts(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts between ``borders``, one after the other, and where each text's begin."""
@@ -63,24 +62,28 @@ class WordIds:
         fold = b"<|" not in data[borders[0]:borders[-1]].tobytes()
         words = W.split_words(data, borders, W.WHITE_SPACE, fold, CUTS if fold else None)
         hashes, first, each = np.unique(words.hash, return_index=True, return_inverse=True)
-        if not fold or len(self.place) + len(hashes) > REMEMBERED_WORDS:
-            self.clear()
-        known = hashes.tolist()
-        fresh = [i for i, word in enumerate(known) if word not in self.place]
-        if fresh:
-            whole, starts, ends = words.data.tobytes(), words.start[first], words.end[first]
-            found = self.tokenizer.encode_batch_fast([whole[starts[i]:ends[i]].decode("utf-8", "replace") for i in fresh],
+        if not fold:
+            self.table.clear()
+            self.forget()
+        number, fresh, emptied = self.table.number(hashes)
+        if emptied:
+            self.forget()
+        if fresh.any():
+            whole, spans = words.data.tobytes(), zip(words.start[first[fresh]].tolist(), words.end[first[fresh]].tolist())
+            found = self.tokenizer.encode_batch_fast([whole[start:end].decode("utf-8", "replace") for start, end in spans],
                                                      add_special_tokens=False)
             ids = [code.ids for code in found]
-            self.place.update(zip((known[i] for i in fresh), range(len(self.ends) - 1, len(self.ends) - 1 + len(fresh))))
             self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(own) for own in ids])))
             self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), "<u4")))
-        place = np.array([self.place[word] for word in known], np.int64)[each]
+        place = number[each]
         if not fold:
-            self.place.clear()
+            self.table.clear()
         sizes = self.ends[place + 1] - self.ends[place]
         begins = np.concatenate(([0], np.cumsum(sizes)))
-        return self.ids[np.arange(begins[-1]) + np.repeat(self.ends[place] - begins[:-1], sizes)], begins[words.first]
+        ids = self.ids[np.arange(begins[-1]) + np.repeat(self.ends[place] - begins[:-1], sizes)]
+        if not fold:
+            self.forget()
+        return ids, begins[words.first]
 
 
 @lru_cache(maxsize=1)

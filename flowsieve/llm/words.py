@@ -167,3 +167,33 @@ def sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
         out = choose(out[:-reach], out[reach:])
         reach *= 2
     return choose(out[:len(out) - (width - reach)], out[width - reach:]) if width > reach else out
+
+
+class WordTable:
+    """Numbers for the words met so far, by hash, in 12 bytes a word; it starts afresh when full."""
+
+    def __init__(self, most: int):
+        self.most = most
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def number(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
+        """Numbers of ascending distinct hashes, which of them are new, and whether the table was emptied first.
+
+        New words get the next numbers, in their order.
+        """
+        at = np.searchsorted(self.hashes, hashes)
+        fresh = np.ones(len(hashes), bool)
+        inner = at < len(self.hashes)
+        fresh[inner] = self.hashes[at[inner]] != hashes[inner]
+        if len(self.hashes) and len(self.hashes) + fresh.sum() > self.most:
+            self.clear()
+            return *self.number(hashes)[:2], True
+        numbers = np.empty(len(hashes), np.int32)
+        numbers[~fresh] = self.numbers[at[~fresh]]
+        numbers[fresh] = np.arange(len(self.hashes), len(self.hashes) + fresh.sum())
+        self.hashes = np.insert(self.hashes, at[fresh], hashes[fresh])
+        self.numbers = np.insert(self.numbers, at[fresh], numbers[fresh])
+        return numbers, fresh, False
