@@ -4,7 +4,7 @@ For each language a suffix automaton holds the words of some labelled texts. A
 text is parsed with each automaton into phrases: the longest stretches, within
 words, that the language's sample contains. Each phrase costs the logarithm of
 the sample's size, and the language with the least total wins. Words are parsed
-between blanks, so equal words cost the same and are parsed once per worker.
+between blanks, so equal words cost the same and are parsed once per task.
 
 The sample is bounded: per language at most ``SAMPLE_DOCUMENTS`` texts of at
 most ``SAMPLE_CHARACTERS`` characters, chosen by hash. Every text to judge is
@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ from flowsieve.llm import words as W
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 32
 SAMPLE_CHARACTERS = 20_000
-#: Most words whose costs a Python worker remembers; it starts afresh when full.
+#: Most words whose costs a task remembers; it starts afresh when full.
 REMEMBERED_WORDS = 1_000_000
 
 
@@ -105,12 +104,6 @@ class Parsers:
         return self.known[number[each]]
 
 
-@lru_cache(maxsize=1)
-def _parsers(samples: tuple[tuple[str, str], ...]) -> Parsers:
-    """Kept by a Python worker from one task to the next."""
-    return Parsers(samples)
-
-
 def learn_languages(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     """Distinct words of the sampled texts per language, from rows with ``doc_id``, ``text`` and ``lang``."""
     rows = labelled.where(f"lang IS NOT NULL AND length(text) BETWEEN 1 AND {SAMPLE_CHARACTERS}")
@@ -130,7 +123,7 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) ->
     shared = docs.sparkSession.sparkContext.broadcast(samples)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parsers = _parsers(shared.value)
+        parsers = Parsers(shared.value)
         for batch in batches:
             data, borders = W.text_bytes(batch.column(1))
             for lo, hi in W.groups(borders):
