@@ -112,7 +112,7 @@ def _bits(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones at the 255 inner nodes (from index 1) of the binary tree over the next byte."""
     zeros, ones, level = np.zeros(counts.shape), np.zeros(counts.shape), counts
     while level.shape[1] > 1:
-        pairs = level.reshape(len(counts), -1, 2)
+        pairs = level.reshape(len(counts), level.shape[1] // 2, 2)
         width = pairs.shape[1]
         zeros[:, width:2 * width], ones[:, width:2 * width] = pairs[:, :, 0], pairs[:, :, 1]
         level = pairs.sum(axis=2)
@@ -139,7 +139,7 @@ def weigh(tree: Contexts, counts: np.ndarray) -> np.ndarray:
         split = below[level] + _estimate(*_bits(counts[level]))
         mixed = np.where(inner[level][:, None], np.logaddexp(coded, split) - np.log(2), coded)
         stop[level] = np.where(inner[level][:, None], np.exp(coded - np.log(2) - mixed), 1)
-        if level[0]:
+        if len(level) and level[0]:
             np.add.at(below, tree.parent[level], mixed)
     below = None
     sure, left = np.zeros(total.shape, np.float32), np.ones(total.shape, np.float32)
