@@ -134,19 +134,19 @@ def weigh(tree: Contexts, counts: np.ndarray) -> np.ndarray:
     inner[tree.parent[1:]] = True
     below = np.zeros(total.shape)
     stop = np.ones(total.shape, np.float32)  # weight of a context's own estimate against longer contexts
-    for level in reversed(levels):
+    for level in filter(len, reversed(levels)):
         coded = _estimate(*_bits(total[level]))
         split = below[level] + _estimate(*_bits(counts[level]))
         mixed = np.where(inner[level][:, None], np.logaddexp(coded, split) - np.log(2), coded)
         stop[level] = np.where(inner[level][:, None], np.exp(coded - np.log(2) - mixed), 1)
-        if len(level) and level[0]:
+        if level[0]:
             np.add.at(below, tree.parent[level], mixed)
     below = None
     sure, left = np.zeros(total.shape, np.float32), np.ones(total.shape, np.float32)
     result = np.zeros(total.shape, np.float32)
-    for level in levels:
+    for level in filter(len, levels):
         zeros, ones = _bits(total[level])
-        if len(level) and level[0]:
+        if level[0]:
             sure[level], left[level] = sure[tree.parent[level]], left[tree.parent[level]]
         sure[level] += left[level] * stop[level] * (ones + 0.5) / (zeros + ones + 1)
         left[level] *= 1 - stop[level]
