@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.session import checkpoint_root
+from flowsieve.llm.setup import prepare
 
 
 def _toward_least(links: DataFrame, larger_only: bool) -> DataFrame:
@@ -36,7 +36,7 @@ def components(links: DataFrame) -> DataFrame:
     longest chain. Neighbourhoods are only aggregated and joined, never
     gathered, so a node may have any number of links.
     """
-    checkpoint_root(links.sparkSession)
+    prepare(links)
     a, b = links.columns
     links = (links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
              .where("a > b").distinct().checkpoint())

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm import words as W
-from flowsieve.session import checkpoint_root
+from flowsieve.llm.setup import prepare
 
 DEPTH = 6
 SAMPLE_DOCUMENTS = 2048
@@ -194,7 +194,7 @@ def score_documents(docs: DataFrame, training: str) -> DataFrame:
     bits_per_byte (the tree's code length over the bytes of the text and its end).
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
+    prepare(docs)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                         F.coalesce(F.expr(training), F.lit(False)).alias("training")).where("doc_id IS NOT NULL")
     text, common = _sample(texts.where("training"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.llm import bitmaps
 from flowsieve.llm import words as W
-from flowsieve.session import checkpoint_root
+from flowsieve.llm.setup import prepare
 
 SPAN_WORDS = 10
 RUN_WORDS = 5
@@ -112,7 +112,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     merged spans' parts as word positions [start, stop)) and items (ids of the
     benchmark items found, as ascending strings).
     """
-    checkpoint_root(docs.sparkSession)
+    prepare(docs)
     marks = (_fingerprinted(benchmark, "item_id", None).select("item_id", F.explode("found").alias("f"))
              .select("item_id", "f.*").distinct().checkpoint())
     bitmap = bitmaps.bitmap_of(marks, F.shiftrightunsigned("hash", 64 - bitmaps.SIZE))

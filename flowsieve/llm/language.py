@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm import words as W
+from flowsieve.llm.setup import prepare
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 32
@@ -119,6 +120,7 @@ def learn_languages(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
 
 def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
     """Returns doc_id, lang_pred and score: the winner's share if costs are read as code lengths."""
+    prepare(docs)
     languages = np.array([lang for lang, _ in samples] + [UNDETERMINED], dtype=object)
     shared = docs.sparkSession.sparkContext.broadcast(samples)
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.llm import words as W
 from flowsieve.llm.license_texts import NOTICES, PHRASES
+from flowsieve.llm.setup import prepare
 
 #: Shortest run, in words, that takes part in a chain.
 LEAST_RUN = 3
@@ -134,6 +135,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     the covered share of the best notice, else 0) and spans (label, start and
     stop in words, score) of the notices.
     """
+    prepare(docs)
     phrase_labels = list(phrases.values())
     phrase_words, notice_words = _hashes(list(phrases)), _hashes([text for _, text in notices])
     automaton = LicenseAutomaton(phrase_words, notice_words)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm import words as W
-from flowsieve.session import checkpoint_root
+from flowsieve.llm.setup import prepare
 
 #: A document needs this many words, and at most this percentage of them in repeated five-word windows.
 LEAST_WORDS = 10
@@ -114,7 +114,7 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     removed_words, removed_lines (0-based numbers of the lines that too many
     documents of the host hold) and kept.
     """
-    checkpoint_root(docs.sparkSession)
+    prepare(docs)
     read = (docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                         F.col("text").cast("string"))
             .mapInArrow(_read, "doc_id long, host string, " + ", ".join(f"{f} long" for f in _FIGURES)

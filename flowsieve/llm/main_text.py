@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.labelled_pages import labelled_pages
+from flowsieve.llm.setup import prepare
 
 #: Tags that stand within a line of text and don't end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub "
@@ -191,6 +192,7 @@ def extract(page: str | None, field: ChainField) -> str:
 
 def extract_main_text(pages: DataFrame, field: ChainField | None = None) -> DataFrame:
     """Add ``text`` and ``n_chars`` (its code points) to pages with a column ``html``, which is dropped."""
+    prepare(pages)
     shared = pages.sparkSession.sparkContext.broadcast(field or standard_extractor())
 
     @F.pandas_udf("string")

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from flowsieve.llm import words as W
 from flowsieve.llm.bitmaps import texts_of
 from flowsieve.llm.components import components
-from flowsieve.session import checkpoint_root
+from flowsieve.llm.setup import prepare
 
 SHINGLE_WORDS = 5
 BANDS = 32
@@ -156,7 +156,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     Returns doc_id, n_shingles, component_id (the least doc_id of the
     component), kept (whether the document is that one).
     """
-    checkpoint_root(docs.sparkSession)
+    prepare(docs)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     signed = (texts.mapInArrow(_sign, "doc_id long, n_shingles long, digest long, digest2 long, "
                                       "bands array<long>, sketch array<long>").checkpoint())

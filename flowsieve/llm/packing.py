@@ -31,10 +31,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.llm import words as W
-from flowsieve.session import checkpoint_root
+from flowsieve.llm.setup import prepare
 
 #: Most words whose ids a Python worker remembers; it starts afresh when full.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 #: Words are also cut where an ASCII letter is followed by punctuation. An apostrophe may belong to the letters after it.
 CUTS = (np.isin(np.arange(256), list(string.ascii_letters.encode())),
         np.isin(np.arange(256), list(string.punctuation.replace("'", "").encode())))
@@ -209,7 +209,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     The pieces are written once to the checkpoint folder: their number per
     length and their ranks must come from the same rows.
     """
-    checkpoint_root(pieces.sparkSession)
+    prepare(pieces)
     part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS))
     pieces = pieces.withColumn("_part", part).checkpoint()
     parts = pieces.groupBy("length", "_part").agg(F.count("*").alias("_n"))
