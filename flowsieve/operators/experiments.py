@@ -374,7 +374,11 @@ def size_outcome_correlation(runs: DataFrame) -> DataFrame:
         ties = Window.partitionBy(*part, c)
         return F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
 
-    ranked = long.withColumn("rx", avg_rank("x")).withColumn("ry", avg_rank("value"))
+    # A constant input has no correlation; leave its rows out of the sums instead of dividing by zero.
+    whole = Window.partitionBy(*part)
+    varies = (F.min("x").over(whole) != F.max("x").over(whole)) & (F.min("value").over(whole) != F.max("value").over(whole))
+    ranked = (long.withColumn("rx", avg_rank("x")).withColumn("ry", avg_rank("value")).withColumn("_varies", varies)
+              .withColumns({c: F.when(F.col("_varies"), F.col(c)) for c in ("x", "value", "rx", "ry")}))
     agg = ranked.groupBy(*part).agg(F.count(F.lit(1)).cast("bigint").alias("runs"),
                                     F.corr("x", "value").alias("_p"), F.corr("rx", "ry").alias("_s"))
 
@@ -399,7 +403,7 @@ def efficiency_vs_baseline(runs: DataFrame) -> DataFrame:
 def extremes_by_size(summary: DataFrame, classified: DataFrame, frequency: DataFrame) -> DataFrame:
     """Per study: size with the best mean F1, the most stable size, the
     smallest size beating the baseline, and the most frequent feature."""
-    best = summary.groupBy("study_id").agg(
+    best = summary.where(F.col("f1_mean").isNotNull()).groupBy("study_id").agg(
         F.min_by("feature_count", F.struct(-F.col("f1_mean"), F.col("feature_count"))).alias("best_mean_f1_size"))
     stable = summary.where(F.col("f1_std").isNotNull()).groupBy("study_id").agg(
         F.min_by("feature_count", F.struct("f1_std", "feature_count")).alias("most_stable_size"))

@@ -80,7 +80,7 @@ def detector_daily_drift(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("scores"),
         X.count_if(F.col("score").isNull()).alias("null_scores"),
         F.avg("score").alias("mean_score"),
-        (F.sum(F.when(F.col("predicted") == 1, 1).otherwise(0)) / F.count("predicted")).alias("alert_rate"),
+        X.safe_div(F.sum(F.when(F.col("predicted") == 1, 1).otherwise(0)), F.count("predicted"), None).alias("alert_rate"),
         F.avg(F.col("Label_binary").cast("double")).alias("attack_share"),
     )
     prev = F.lag("mean_score").over(Window.partitionBy("detector").orderBy("day"))
