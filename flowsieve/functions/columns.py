@@ -66,14 +66,15 @@ def model_features(df: DataFrame, removed=REMOVED_CONSTANT_FEATURES) -> list[str
 
 def wider_type(a: T.DataType, b: T.DataType) -> T.DataType:
     """Smallest type both values fit in: int widths widen, float widens to
-    double, integer mixed with floating point becomes double."""
+    double, integer mixed with floating point becomes double. Other
+    differences, such as a number against text, are refused."""
     if a == b:
         return a
     if is_integer_type(a) and is_integer_type(b):
         return a if _INT_RANK[type(a)] >= _INT_RANK[type(b)] else b
     if is_numeric_type(a) and is_numeric_type(b):
         return T.DoubleType()
-    return T.StringType()
+    raise TypeError(f"{a.simpleString()} and {b.simpleString()} have no common type")
 
 
 def type_category(a: T.DataType, b: T.DataType) -> str:
@@ -97,7 +98,10 @@ def union_widened(frames: list[DataFrame]) -> DataFrame:
                 order.append(f.name)
                 target[f.name] = f.dataType
             else:
-                target[f.name] = wider_type(target[f.name], f.dataType)
+                try:
+                    target[f.name] = wider_type(target[f.name], f.dataType)
+                except TypeError as error:
+                    raise TypeError(f"column {f.name}: {error}") from None
     aligned = []
     for df in frames:
         have = set(df.columns)

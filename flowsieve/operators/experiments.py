@@ -332,8 +332,11 @@ def group_feature_sets(runs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def feature_overlap_pairs(runs: DataFrame, sets: DataFrame) -> DataFrame:
     """Per study every ordered pair of groups: sizes, overlap, Jaccard, shared names."""
-    gsets = group_feature_sets(runs, sets).groupBy("study_id", "group").agg(
+    found = group_feature_sets(runs, sets).groupBy("study_id", "group").agg(
         F.array_sort(F.collect_set("feature")).alias("fs"))
+    groups = runs.select("study_id").distinct().withColumn("group", F.explode(F.array(*map(F.lit, GROUP_ORDER))))
+    gsets = (groups.join(found, ["study_id", "group"], "left")
+             .withColumn("fs", F.coalesce("fs", F.array().cast("array<string>"))))
     a = gsets.select("study_id", F.col("group").alias("group_a"), F.col("fs").alias("fa"))
     b = gsets.select("study_id", F.col("group").alias("group_b"), F.col("fs").alias("fb"))
     pairs = a.join(b, "study_id")

@@ -155,3 +155,22 @@ def label_distribution_by_file(flows: DataFrame) -> DataFrame:
                 F.array_join("_cats", "; ").alias("file_categories"),
                 traffic_mix(F.col("_cats")).alias("traffic_mix"),
             ))
+
+
+def label_file_mapping(flows: DataFrame) -> DataFrame:
+    """Rows per (file, label as written, null shown as '<NA>'), with the file's
+    split; 'unknown' for names that break the naming rule."""
+    return (flows.groupBy("source_file", F.coalesce("label", F.lit("<NA>")).alias("label"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select("source_file", F.coalesce(X.file_split("source_file"), F.lit("unknown")).alias("split"), "label", "rows"))
+
+
+def traffic_mix_by_file(flows: DataFrame) -> DataFrame:
+    """Per file: benign, attack and other rows, and what that makes of the file."""
+    kinds = {"benign_rows": "benign_traffic", "attack_rows": "ddos_traffic", "other_rows": "another_label"}
+    category = X.label_category("label")
+    counts = flows.groupBy("source_file").agg(*[X.count_if(category == kind).alias(name) for name, kind in kinds.items()])
+    benign, attack, other = (F.col(name) > 0 for name in kinds)
+    mix = (F.when(benign & attack, "Both Benign and attack traffic").when(other, "Another label category")
+           .when(benign, "Benign traffic only").otherwise("Attack traffic only"))
+    return counts.withColumn("traffic_mix", mix)

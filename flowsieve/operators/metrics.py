@@ -175,7 +175,7 @@ def nearest_rank_quantiles(df: DataFrame, group_cols: list[str], value: str,
 
 def exact_medians(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
     """Exact median of the non-null values per group (mean of the two middle
-    values for an even count), from per-(group, value) counts and
+    values for an even count) and their number, from per-(group, value) counts and
     :func:`prefix_below`; no task holds all values of a group."""
     hist = (df.where(F.col(value).isNotNull()).groupBy(*group_cols, value)
             .agg(F.count(F.lit(1)).alias("n")))
@@ -185,7 +185,8 @@ def exact_medians(df: DataFrame, group_cols: list[str], value: str) -> DataFrame
     high_rank = F.floor(F.col("n_total") / 2) + 1
     return cum.groupBy(*group_cols).agg(
         ((F.min(F.when(reached >= low_rank, F.col(value)))
-          + F.min(F.when(reached >= high_rank, F.col(value)))) / 2).alias("median"))
+          + F.min(F.when(reached >= high_rank, F.col(value)))) / 2).alias("median"),
+        F.max("n_total").alias("finite_values"))
 
 
 def calibration_bins(df: DataFrame, group_cols: list[str], label: str = "label", score: str = "score",

@@ -47,11 +47,11 @@ def training_medians(train: DataFrame, features: list[str]) -> DataFrame:
     alternative with bounded memory.
     """
     long = feature_long(train, features)
-    counts = long.groupBy("position", "column").agg(F.count("value").cast("bigint").alias("finite_values"))
-    medians = exact_medians(long, ["position", "column"], "value")
-    return (counts.join(medians, ["position", "column"], "left")
-            .select(F.col("position").cast("int").alias("position"), F.col("column").alias("feature"),
-                    F.coalesce(F.col("median"), F.lit(0.0)).alias("median"), "finite_values"))
+    medians = exact_medians(long, ["position", "column"], "value").drop("column")
+    named = train.sparkSession.createDataFrame(list(enumerate(features, start=1)), "position int, feature string")
+    return named.join(medians, "position", "left").select(
+        "position", "feature", F.coalesce("median", F.lit(0.0)).alias("median"),
+        F.coalesce("finite_values", F.lit(0)).cast("bigint").alias("finite_values"))
 
 
 def approx_training_medians(train: DataFrame, features: list[str],

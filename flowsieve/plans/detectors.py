@@ -87,6 +87,38 @@ def detector_daily_drift(spark: SparkSession, root: str) -> DataFrame:
     return daily.withColumn("mean_score_change", F.col("mean_score") - prev)
 
 
+def error_rates(spark: SparkSession, root: str) -> DataFrame:
+    """False-positive and false-negative rates of each detector and each
+    trained model, with the class totals behind them."""
+    cells = ["true_negatives", "false_positives", "false_negatives", "true_positives"]
+    none = F.lit(None).cast("string")
+    detectors = M.confusion_counts(_scored(spark, root), ["detector"], "Label_binary", "predicted").select(
+        F.lit("detector").alias("model_kind"), F.col("detector").alias("model_id"), none.alias("study_id"), none.alias("experiment"), *cells)
+    runs = TableStore(spark, root).experiment_runs().dropna(subset=cells).select(
+        F.lit("run").alias("model_kind"), F.col("run_id").cast("string").alias("model_id"), "study_id", "experiment", *cells)
+    return M.rates_from_counts(detectors.unionByName(runs)).select(
+        "model_kind", "model_id", "study_id", "experiment",
+        (F.col("true_negatives") + F.col("false_positives")).alias("benign_total"),
+        (F.col("false_negatives") + F.col("true_positives")).alias("attack_total"),
+        "false_positives", "false_negatives", "false_positive_rate", "false_negative_rate")
+
+
+def detector_pair_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """How often every two detectors are right and wrong on the flows that both scored; a detector's latest score counts.
+
+    Flows are first counted by which detectors were right and wrong on them.
+    Pairs are only formed among these few combinations."""
+    latest = _scored(spark, root).groupBy("flow_uid", "detector").agg(
+        F.max_by(F.col("predicted") == F.col("Label_binary"), F.struct("scored_at", "score_id")).alias("right"))
+    combined = (latest.groupBy("flow_uid").agg(F.array_sort(F.collect_list(F.struct("detector", "right"))).alias("of"))
+                .groupBy("of").agg(F.count(F.lit(1)).alias("n")))
+    pairs = (combined.withColumn("a", F.explode("of")).withColumn("b", F.explode("of")).where("a.detector < b.detector"))
+    a, b = F.col("a.right"), F.col("b.right")
+    outcomes = {"flows": F.lit(True), "both_right": a & b, "only_a_right": a & ~b, "only_b_right": ~a & b, "both_wrong": ~a & ~b}
+    return pairs.groupBy(F.col("a.detector").alias("detector_a"), F.col("b.detector").alias("detector_b")).agg(
+        *[F.sum(F.when(hit, F.col("n")).otherwise(0)).alias(name) for name, hit in outcomes.items()])
+
+
 def detector_score_latency(spark: SparkSession, root: str) -> DataFrame:
     """Median, 95th percentile (nearest rank) and maximum delay between flow
     start and scoring per detector, and the count of negative delays."""

@@ -6,13 +6,14 @@ Runs are taken a run_id once and, unless stated, only with status 'ok'.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import flow_stat_columns
 from flowsieve.operators import experiments as E
-from flowsieve.session import scratch_path
+from flowsieve.session import root_path
 from flowsieve.sources.reports import write_table
 from flowsieve.sources.tables import TableStore
 
@@ -144,7 +145,7 @@ def analyze_random_experiments(spark: SparkSession, root: str, report_dir: str |
     studies are written under ``report_dir`` (default: a folder in the
     shared checkpoint location); the summary is built from written tables.
     """
-    report_dir = report_dir or scratch_path(spark, "experiment_analysis")
+    report_dir = report_dir or root_path(spark, root, f"experiment_analysis/{uuid.uuid4().hex}")
     checks = validate_experiment_inputs(spark, root)
 
     def put(name: str, df: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ flow store tables, and returns its report as a DataFrame.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import flow_stat_columns, is_numeric_type
 from flowsieve.operators import audit, inspection
-from flowsieve.session import scratch_path
+from flowsieve.session import root_path
 from flowsieve.sources.reports import write_table
 from flowsieve.sources.tables import TableStore
 
@@ -93,10 +94,38 @@ def high_correlation_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def correlation_row_sample(spark: SparkSession, root: str, n: int = 50_000, seed: int = 42) -> DataFrame:
     """Rows available and drawn per export file for an exact-size seeded sample."""
-    _, report = audit.correlation_row_sample(TableStore(spark, root).flows(), n=n, seed=seed)
+    flows = TableStore(spark, root).flows()
+    _, report = audit.correlation_row_sample(flows, n=n, seed=seed, place=[F.col("_metadata.file_name"), F.col("_metadata.row_index")])
     return report
 
 
+def _labels_of_all_files(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore(spark, root)
+    return store.flows().select("source_file", "label").unionByName(store.flows_lab().select("source_file", "label"))
+
+
+def label_file_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Raw labels of each export file, lab replays included, with the file's split and row counts."""
+    return inspection.label_file_mapping(_labels_of_all_files(spark, root))
+
+
+def traffic_mix_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each export file, lab replays included, holds benign traffic, attacks, both or other labels."""
+    return inspection.traffic_mix_by_file(_labels_of_all_files(spark, root))
+
+
+def near_constant_features(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of each export file, lab replays included, that vary too little to inform a model."""
+    store = TableStore(spark, root)
+    return audit.near_constant_features([store.flows(), store.flows_lab()])
+
+
+def schema_status(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the columns of the late and the lab delivery fit the flow store."""
+    store = TableStore(spark, root)
+    return audit.schema_status(store.flows(), {"flows_late": store.flows_late(), "flows_lab": store.flows_lab()})
+
+
 def dataset_characterization(files: DataFrame, label_summary: DataFrame, constants: DataFrame,
                              pairs: DataFrame, taxonomy: DataFrame, n_stats: int) -> DataFrame:
     """Headline numbers of the audit as (metric, value-as-text) rows.
@@ -158,14 +187,14 @@ def audit_flow_dataset(spark: SparkSession, root: str, report_dir: str | None =
     Writes every audit table (per-file summary, column summary, schema
     comparison, label distribution / summary / file mapping, constants,
     near-constants, taxonomy, leakage, high-correlation pairs) under
-    ``report_dir`` (default: a folder in the shared checkpoint location),
+    ``report_dir`` (default: a new folder in the shared checkpoint location),
     then builds the characterization from the written tables, so no scan of
     the flow rows is repeated for the summary.
     """
     store = TableStore(spark, root)
     flows = store.flows()
     late = store.flows_late()
-    report_dir = report_dir or scratch_path(spark, "audit_reports")
+    report_dir = report_dir or root_path(spark, root, f"audit_reports/{uuid.uuid4().hex}")
 
     def put(name: str, df: DataFrame) -> DataFrame:
         path = os.path.join(report_dir, name)

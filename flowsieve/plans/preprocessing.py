@@ -17,7 +17,7 @@ from flowsieve.functions.columns import (
 )
 from flowsieve.operators import folds as fold_ops
 from flowsieve.operators import preprocess as P
-from flowsieve.session import artifact_path, path_exists
+from flowsieve.session import artifact_path, table_ready
 from flowsieve.sources.reports import write_table
 from flowsieve.sources.tables import TableStore
 
@@ -32,24 +32,24 @@ def feature_list(spark: SparkSession, root: str) -> list[str]:
     return features
 
 
-def store_rows(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    """Distinct flows with ``columns`` plus split and Label_binary."""
+def store_rows(spark: SparkSession, root: str, columns: list[str], split: str | None = None) -> DataFrame:
+    """Distinct flows, of one split if it is given, with ``columns`` plus split and Label_binary."""
     store = TableStore(spark, root)
     need = list(dict.fromkeys(["source_file", LABEL_COLUMN] + columns))
-    return P.with_split_and_target(store.merged_flows(need))
+    return P.with_split_and_target(store.merged_flows(need, split))
 
 
 def training_medians(spark: SparkSession, root: str) -> DataFrame:
     """Exact median of each model feature over finite training values."""
     features = feature_list(spark, root)
-    train = store_rows(spark, root, features).where(F.col("split") == "training")
+    train = store_rows(spark, root, features, "training")
     return P.training_medians(train, features)
 
 
 def approx_training_medians(spark: SparkSession, root: str) -> DataFrame:
     """One-pass approximate training medians (rank error well under 0.1%)."""
     features = feature_list(spark, root)
-    train = store_rows(spark, root, features).where(F.col("split") == "training")
+    train = store_rows(spark, root, features, "training")
     return P.approx_training_medians(train, features)
 
 
@@ -59,7 +59,7 @@ def fitted_medians(spark: SparkSession, root: str, refit: bool = False) -> dict[
     The table has one row per feature, so reading it to the driver is bounded
     by the feature count."""
     path = artifact_path(spark, root, "training_medians")
-    if refit or not path_exists(spark, path):
+    if refit or not table_ready(spark, path):
         write_table(training_medians(spark, root), path)
     rows = spark.read.parquet(path).collect()
     return {r["feature"]: float(r["median"]) for r in rows}
@@ -71,13 +71,12 @@ def preprocess_flows(spark: SparkSession, root: str, refresh: bool = False) -> D
     Label_binary. Written once (partitioned by split) and read back, so
     model jobs start from a short lineage."""
     path = artifact_path(spark, root, "clean_flows")
-    if refresh or not path_exists(spark, path):
+    if refresh or not table_ready(spark, path):
         features = feature_list(spark, root)
         medians = fitted_medians(spark, root, refit=refresh)
         rows = store_rows(spark, root, features).where(F.col("split").isNotNull())
         clean = P.impute_clean(rows, features, medians,
-                               keep=["flow_uid", "split"]).join(
-            rows.select("flow_uid", LABEL_COLUMN, TARGET_COLUMN), "flow_uid")
+                               keep=["flow_uid", "split", LABEL_COLUMN, TARGET_COLUMN])
         clean = clean.select("flow_uid", "split", *features, LABEL_COLUMN, TARGET_COLUMN)
         write_table(clean, path, partition_by=["split"])
     df = spark.read.parquet(path)
@@ -164,8 +163,8 @@ def stratified_folds(spark: SparkSession, root: str, k: int = FOLDS_K, seed: int
     reads them back and refuses folds whose fingerprint no longer matches."""
     path = artifact_path(spark, root, f"folds_k{k}_s{seed}")
     fp_path = path + "_fingerprint"
-    if refresh or not path_exists(spark, path):
-        train = store_rows(spark, root, []).where(F.col("split") == "training")
+    if refresh or not table_ready(spark, path):
+        train = store_rows(spark, root, [], "training")
         folds = fold_ops.assign_folds(train, "flow_uid", TARGET_COLUMN, k=k, seed=seed)
         write_table(folds, path)
         write_table(fold_ops.fold_fingerprint(spark.read.parquet(path)), fp_path)

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC timestamps (windows are aligned to UTC),
 # adaptive execution for runtime re-planning and skew splitting, and a
@@ -73,17 +74,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), name)
 
 
-def artifact_path(spark: SparkSession, root: str, name: str) -> str:
-    """Where jobs over the tables under ``root`` keep a named artefact
-    (fitted medians, the cleaned table, folds, models): a folder per table
-    root inside the shared checkpoint location."""
+def root_path(spark: SparkSession, root: str, name: str) -> str:
+    """A folder for jobs that go on with new files under ``root``, such as streams, and for reports."""
     tag = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), f"artifacts-{tag}", name)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the (possibly distributed) file system."""
+def artifact_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where jobs keep a named artefact (medians, the cleaned table, folds, models) of the flow deliveries under ``root``.
+
+    The folder's name follows from the names, sizes and times of the delivered
+    files, so a new delivery gets new artefacts."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([os.path.join(root, f"{table}.parquet") for table in ("flows", "flows_late")])
+             .select(F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)").alias("h")))
+    count, total = files.agg(F.count("*"), F.sum("h")).first()
+    return root_path(spark, root, f"delivery-{count}-{hashlib.sha1(str(total).encode()).hexdigest()[:12]}/{name}")
+
+
+def table_ready(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table that was written to its end."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))

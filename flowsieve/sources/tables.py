@@ -23,6 +23,7 @@ from flowsieve.functions.columns import union_widened
 
 FLOWS = "flows"
 FLOWS_LATE = "flows_late"
+FLOWS_LAB = "flows_lab"
 DETECTOR_SCORES = "detector_scores"
 DETECTORS = "detectors"
 EXPERIMENT_RUNS = "experiment_runs"
@@ -51,7 +52,11 @@ class TableStore:
     def flows_late(self) -> DataFrame:
         return self.read(FLOWS_LATE)
 
-    def merged_flows(self, columns: list[str] | None = None) -> DataFrame:
+    def flows_lab(self) -> DataFrame:
+        """Traffic replays of the lab collector, with its own record numbers."""
+        return self.read(FLOWS_LAB)
+
+    def merged_flows(self, columns: list[str] | None = None, split: str | None = None) -> DataFrame:
         """flows and flows_late as one table, a flow_uid once, integer widths
         widened to the wider of the two deliveries.
 
@@ -59,17 +64,20 @@ class TableStore:
         matter; should two rows of one flow_uid ever differ, the first
         delivered wins: flows before flows_late, then file name and row
         position in the file (the Parquet row index, independent of how the
-        files are split into tasks). The de-duplication is one hash
-        aggregation on flow_uid with map-side combining; its output is
-        hash-partitioned by flow_uid, which later joins on flow_uid reuse.
+        files are split into tasks). Few records have copies, so rows are
+        partitioned by flow_uid before they are compared, not combined
+        first; later joins on flow_uid reuse the partitioning.
 
         ``columns`` restricts both scans before the union (flow_uid is always
         kept), so a job that needs three columns reads three columns.
+        ``split`` keeps only training or testing rows, before the shuffle.
         """
         frames = []
         for rank, df in enumerate([self.flows(), self.flows_late()]):
             keep = list(df.columns) if columns is None else \
                 ["flow_uid"] + [c for c in columns if c != "flow_uid"]
+            if split:
+                df = df.where(X.file_split("source_file") == split)
             frames.append(df.select(
                 *keep,
                 F.struct(F.lit(rank).alias("d"), F.col("_metadata.file_name").alias("f"),
@@ -78,7 +86,7 @@ class TableStore:
         cols = [c for c in merged.columns if c not in ("flow_uid", "_order")]
         if not cols:
             return merged.select("flow_uid").distinct()
-        first = merged.groupBy("flow_uid").agg(
+        first = merged.repartition("flow_uid").groupBy("flow_uid").agg(
             F.min_by(F.struct(*cols), F.col("_order")).alias("_row"))
         return first.select("flow_uid", *[F.col("_row")[c].alias(c) for c in cols])
 

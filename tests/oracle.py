@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("flows", "flows_late", "detector_scores", "detectors", "experiment_runs",
+TABLES = ("flows", "flows_late", "flows_lab", "detector_scores", "detectors", "experiment_runs",
           "experiment_features", "cv_trials")
 
 
