@@ -4,7 +4,8 @@ Menus, cookie notices and similar lines stand in many documents of one host.
 Lines are normalised (case and white space), hashed, and counted per host by
 the number of documents that hold them. Lines above the limit are removed, and
 documents that lose most of their words are rejected, as are documents that are
-too short or mostly repeat themselves.
+too short or mostly repeat themselves. The limit is the same for all hosts, so a
+line that is removed stays removed when the host grows by other documents.
 
 Null and empty texts have no words and are rejected as too short. Rows without
 a host are treated as one host's. Repeated rows count as documents of their own.
@@ -25,8 +26,7 @@ from flowsieve.llm.setup import prepare
 #: A document needs this many words, and at most this percentage of them in repeated five-word windows.
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
-#: A line is removed if more than this share of the host's documents hold it, and more than so many of them.
-LINE_SHARE = 0.02
+#: A line is removed if more than so many documents of the host hold it.
 LINE_DOCUMENTS = 10
 #: A document is depleted if removed lines held more than this share of its words.
 MOST_REMOVED = 0.5
@@ -121,10 +121,8 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
                         + ", lines array<struct<ordinal:long,hash:long,words:long>>")
             .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     lines = read.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
-    limits = read.groupBy("host").agg((F.count("*") * LINE_SHARE).alias("share"))
     frequent = (lines.dropDuplicates(["row", "hash"]).groupBy("host", "hash").agg(F.count("*").alias("documents"))
-                .where(f"documents > {LINE_DOCUMENTS}").join(limits, "host").where("documents > share")
-                .select("host", "hash"))
+                .where(f"documents > {LINE_DOCUMENTS}").select("host", "hash"))
     removed = (lines.join(frequent, ["host", "hash"], "left_semi").groupBy("row")
                .agg(F.sum("words").alias("removed_words"), F.array_sort(F.collect_set("ordinal")).alias("removed_lines")))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
