@@ -6,9 +6,9 @@ words, that the language's sample contains. Each phrase costs the logarithm of
 the sample's size, and the language with the least total wins. Words are parsed
 between blanks, so equal words cost the same and are parsed once per task.
 
-The sample is bounded: per language at most ``SAMPLE_DOCUMENTS`` texts of at
-most ``SAMPLE_CHARACTERS`` characters, chosen by hash. Every text to judge is
-read whole.
+The sample is bounded: per language at most ``SAMPLE_DOCUMENTS`` texts, chosen by
+hash, and of each the ``SAMPLE_CHARACTERS`` characters in its middle. Every text
+to judge is read whole.
 
 Null texts and texts without a letter get ``und``, as does everything when no
 labelled text exists. Equal totals go to the first language in alphabetical
@@ -107,15 +107,21 @@ class Parsers:
 
 def learn_languages(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     """Distinct words of the sampled texts per language, from rows with ``doc_id``, ``text`` and ``lang``."""
-    rows = labelled.where(f"lang IS NOT NULL AND length(text) BETWEEN 1 AND {SAMPLE_CHARACTERS}")
+    rows = labelled.where("lang IS NOT NULL AND length(text) > 0")
     drawn = F.xxhash64("doc_id")
     chosen = (rows.groupBy("lang", F.pmod(drawn, F.lit(SAMPLE_DOCUMENTS)).alias("part"))
               .agg(F.min_by("doc_id", F.struct(drawn, "doc_id")).alias("doc_id")).select("lang", "doc_id"))
     # Bounded by the two constants for each language.
     found: dict[str, set[str]] = {}
-    for row in rows.join(chosen, ["lang", "doc_id"], "left_semi").select("lang", "text").collect():
-        found.setdefault(row["lang"], set()).update(map(letters, row["text"].split()))
-    return tuple((lang, " " + " ".join(sorted(words - {""})) + " ") for lang, words in sorted(found.items()))
+    cut = F.length("text") > SAMPLE_CHARACTERS
+    middle = F.expr(f"substring(text, greatest(0, length(text) - {SAMPLE_CHARACTERS}) DIV 2 + 1, {SAMPLE_CHARACTERS})")
+    excerpts = rows.select("lang", "doc_id", middle.alias("text"), cut.alias("cut"))
+    for row in excerpts.join(chosen, ["lang", "doc_id"], "left_semi").collect():
+        words = row["text"].split()
+        # An excerpt may begin and end within a word.
+        words = words[1:-1] or words if row["cut"] else words
+        found.setdefault(row["lang"], set()).update(filter(None, map(letters, words)))
+    return tuple((lang, " " + " ".join(sorted(words)) + " ") for lang, words in sorted(found.items()) if words)
 
 
 def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
@@ -147,6 +153,8 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) ->
 
 
 def with_known_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The documents without those whose language cannot be told; rows without a ``doc_id`` stay."""
-    rejected = identify_languages(docs, learn_languages(labelled)).where(F.col("lang_pred") == UNDETERMINED)
+    """The documents without those that have no letters to tell a language by; rows without a ``doc_id`` stay."""
+    # When no language was learned, one that fits every text takes their place.
+    samples = learn_languages(labelled) or (("any", ""),)
+    rejected = identify_languages(docs, samples).where(F.col("lang_pred") == UNDETERMINED)
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
