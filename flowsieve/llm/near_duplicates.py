@@ -49,18 +49,6 @@ _FACTORS = (np.random.default_rng(20240229).integers(1 << 16, 1 << 32, _HASHES,
             .astype(np.uint32) | np.uint32(1))
 
 
-def _distinct_shingles(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text in ascending order, and their borders."""
-    hashes, borders = W.shingles(words, SHINGLE_WORDS)
-    text = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
-    order = np.lexsort((hashes, text))
-    hashes, text = hashes[order], text[order]
-    first = np.ones(len(hashes), bool)
-    first[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-    hashes, text = hashes[first], text[first]
-    return hashes, np.searchsorted(text, np.arange(len(borders)))
-
-
 def _signatures(hashes: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """Min-max signatures (texts x values) of non-empty sets."""
     out = np.empty((len(borders) - 1, 2 * _HASHES), np.uint32)
@@ -78,7 +66,7 @@ def _each_group(batches: Iterator[pa.RecordBatch]):
         data, borders = W.text_bytes(batch.column(1))
         for lo, hi in W.groups(borders):
             words = W.split_words(data, borders[lo:hi + 1], W.WHITE_SPACE)
-            yield batch.column(0).slice(lo, hi - lo), *_distinct_shingles(words)
+            yield batch.column(0).slice(lo, hi - lo), *W.distinct_shingles(words, SHINGLE_WORDS)
 
 
 def _lists(values: np.ndarray, borders: np.ndarray) -> pa.Array:

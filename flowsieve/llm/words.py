@@ -160,6 +160,18 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total), borders
 
 
+def distinct_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text in ascending order, and their borders."""
+    hashes, borders = shingles(words, size)
+    text = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
+    order = np.lexsort((hashes, text))
+    hashes, text = hashes[order], text[order]
+    first = np.ones(len(hashes), bool)
+    first[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+    hashes, text = hashes[first], text[first]
+    return hashes, np.searchsorted(text, np.arange(len(borders)))
+
+
 def sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """``choose`` (minimum or maximum) over every ``width`` consecutive values, from spans of doubling width."""
     reach, out = 1, values
