@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.llm import (context_tree, decontamination, language, licenses, line_rules, main_text, near_duplicates, packing,
-                           passages, url_rules)
+                           passages, ranked_search, similarity_join, url_rules)
 
 #: Sequences hold this many tokens.
 SEQUENCE_TOKENS = 4096
@@ -106,3 +106,13 @@ def page_url_verdicts(spark: SparkSession, table_root: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(table(spark, table_root, "pages").select("page_id", "url"), rules)
+
+
+def documents_for_items(spark: SparkSession, table_root: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    return ranked_search.best_documents(table(spark, table_root, "documents"), table(spark, table_root, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, table_root: str) -> DataFrame:
+    """The group of each document under links of similar shingle sets."""
+    return similarity_join.similar_documents(table(spark, table_root, "documents"))
