@@ -20,8 +20,9 @@ shingles, the join takes these steps, none of which loses a link:
 
 Null, empty and wordless texts have an empty set and no links. A text of fewer
 words than a shingle has its word sequence as its only shingle. Repeated rows of
-one ``doc_id`` are one document with the shingles of all its texts; rows without
-one are left out. An empty table gives an empty result.
+one ``doc_id`` are one document; if their texts differ, the one with the largest
+set counts. Rows without a ``doc_id`` are left out. An empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -50,6 +51,11 @@ def _least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-sizes * percent // 100)
 
 
+def _first_length(sizes, percent: int):
+    """How many of a set's shingles are its first ones, for arrays of sizes."""
+    return sizes - _least_overlap(sizes, percent) + np.ceil(FIRST_SHARED * sizes).astype(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     for batch in batches:
         data, borders = W.text_bytes(batch.column(1))
@@ -58,36 +64,43 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndar
             yield batch.column(0).slice(lo, hi - lo), *W.distinct_shingles(words, SHINGLE_WORDS)
 
 
-def _lists(values: np.ndarray, borders: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(values.view(np.int64)))
+def _digest(hashes: np.ndarray, borders: np.ndarray) -> list[pa.Array]:
+    """Two hashes of each whole set."""
+    full = np.flatnonzero(np.diff(borders))
+    digest = np.zeros((2, len(borders) - 1), np.uint64)
+    if len(full):
+        digest[0, full] = np.add.reduceat(hashes, borders[:-1][full])
+        digest[1, full] = np.add.reduceat(W.mix(hashes + np.uint64(1)), borders[:-1][full])
+    return [pa.array(half.view(np.int64)) for half in digest]
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """doc_id, set size and two hashes of the whole set."""
+    for ids, hashes, borders in _sets(batches):
+        yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(borders)), *_digest(hashes, borders)],
+                                         names=["doc_id", "n_shingles", "digest", "digest2"])
 
 
-def _rows(percent: int):
-    """doc_id, set size, two hashes of the whole set, and its first shingles in order of hashes."""
+def _first_shingles(percent: int):
+    """The first shingles of each document in order of hashes, a row each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, hashes, borders in _sets(batches):
-            sizes, full = np.diff(borders), np.flatnonzero(np.diff(borders))
-            digest = np.zeros((2, len(sizes)), np.uint64)
-            if len(full):
-                digest[0, full] = np.add.reduceat(hashes, borders[:-1][full])
-                digest[1, full] = np.add.reduceat(W.mix(hashes + np.uint64(1)), borders[:-1][full])
-            length = sizes - _least_overlap(sizes, percent) + np.ceil(FIRST_SHARED * sizes).astype(np.int64)
-            first = np.arange(len(hashes)) - np.repeat(borders[:-1], sizes) < np.repeat(length, sizes)
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes), pa.array(digest[0].view(np.int64)), pa.array(digest[1].view(np.int64)),
-                 _lists(hashes[first], np.concatenate(([0], np.cumsum(length))))],
-                names=["doc_id", "n_shingles", "digest", "digest2", "first"])
+            sizes = np.diff(borders)
+            first = np.arange(len(hashes)) - np.repeat(borders[:-1], sizes) < np.repeat(_first_length(sizes, percent), sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids.to_numpy(), sizes)[first]), pa.array(hashes[first].view(np.int64))],
+                                             names=["doc_id", "shingle"])
     return run
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, hashes, borders in _sets(batches):
-        yield pa.RecordBatch.from_arrays([ids, _lists(hashes, borders)], names=["doc_id", "shingles"])
+        shingles = pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(hashes.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([ids, *_digest(hashes, borders), shingles], names=["doc_id", "digest", "digest2", "shingles"])
 
 
-def _own(rows: DataFrame, shingles: str) -> DataFrame:
-    """How many of a row's shingles no other row has: doc_id, own."""
-    return (rows.select("doc_id", F.explode(shingles).alias("shingle")).groupBy("shingle")
+def _own(entries: DataFrame) -> DataFrame:
+    """How many shingles each document has that no other has, from entries (doc_id, shingle): doc_id, own."""
+    return (entries.groupBy("shingle")
             .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
             .groupBy("doc_id").agg(F.count("*").alias("own")))
 
@@ -146,18 +159,22 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     prepare(docs)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
-    rows = texts.mapInArrow(_rows(percent), "doc_id long, n_shingles long, digest long, digest2 long, first array<long>").checkpoint()
     same = ["n_shingles", "digest", "digest2"]
-    classes = rows.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("class_id")).checkpoint()
-    heads = rows.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    rows = (texts.mapInArrow(_rows, "doc_id long, n_shingles long, digest long, digest2 long").groupBy("doc_id")
+            .agg(F.max(F.struct(*same)).alias("set"), (F.count("*") > 1).alias("repeated")).select("doc_id", "set.*", "repeated").checkpoint())
+    classes = (rows.where("n_shingles > 0").groupBy(same)
+               .agg(F.min("doc_id").alias("class_id"), F.bool_or("repeated").alias("repeated")).checkpoint())
 
     least = F.ceil(F.col("n_shingles") * percent / 100)
-    suspects = (heads.join(_own(heads, "first"), "doc_id", "left")
-                .where(F.size("first") - F.coalesce("own", F.lit(0)) >= F.ceil(FIRST_SHARED * least)).select("doc_id").checkpoint())
-    sets = (texts_of(texts, suspects).mapInArrow(_whole_sets, "doc_id long, shingles array<long>").join(suspects, "doc_id", "left_semi")
-            .select("doc_id", F.size("shingles").cast("long").alias("n_shingles"), "shingles"))
-    suspects = (sets.join(_own(sets, "shingles"), "doc_id", "left")
-                .where(F.col("n_shingles") - F.coalesce("own", F.lit(0)) >= least).drop("own").checkpoint())
+    own = _own(texts.mapInArrow(_first_shingles(percent), "doc_id long, shingle long"))
+    shared = F.col("n_shingles") - least + F.ceil(FIRST_SHARED * F.col("n_shingles")) - F.coalesce("own", F.lit(0))
+    suspects = (classes.withColumnRenamed("class_id", "doc_id").join(own, "doc_id", "left")
+                .where(F.col("repeated") | (shared >= F.ceil(FIRST_SHARED * least))).select("doc_id", "digest", "digest2").checkpoint())
+    sets = (texts_of(texts, suspects).mapInArrow(_whole_sets, "doc_id long, digest long, digest2 long, shingles array<long>")
+            .join(suspects, ["doc_id", "digest", "digest2"], "left_semi").dropDuplicates(["doc_id"])
+            .select("doc_id", F.size("shingles").cast("long").alias("n_shingles"), "shingles").checkpoint())
+    suspects = (sets.join(_own(sets.select("doc_id", F.explode("shingles").alias("shingle"))), "doc_id", "left")
+                .where(F.col("n_shingles") - F.coalesce("own", F.lit(0)) >= least).drop("own"))
 
     entries = suspects.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -193,5 +210,5 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     found = components(links).select(F.col("node").alias("class_id"), "component")
     classes = classes.join(found, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
-    return (rows.select("doc_id", *same).join(classes, same, "left")
+    return (rows.join(classes, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
