@@ -11,11 +11,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import flow_stat_columns
+from flowsieve.functions.columns import flow_stat_columns, model_features
 from flowsieve.operators import experiments as E
+from flowsieve.operators import stored_results
 from flowsieve.session import root_path
 from flowsieve.sources.reports import write_table
-from flowsieve.sources.tables import TableStore
+from flowsieve.sources.tables import EXPERIMENT_FEATURES, TableStore
 
 
 def _runs(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +134,14 @@ def validate_experiment_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Input checks per study before analysis."""
     store = TableStore(spark, root)
     known = flow_stat_columns(store.flows())
-    return E.validate_experiment_inputs(store.experiment_runs(ok_only=False), store.experiment_features(), known)
+    return E.validate_experiment_inputs(store.experiment_runs(ok_only=False), store.read(EXPERIMENT_FEATURES), known)
+
+
+def verify_stored_results(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose stored rows break a rule that later stages rely on, and how often."""
+    store = TableStore(spark, root)
+    return stored_results.rule_violations(store.experiment_runs(ok_only=False), store.experiment_features(), store.cv_trials(),
+                                          model_features(store.flows()))
 
 
 def analyze_random_experiments(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from flowsieve.sources.files import file_name, footers
 #: Files of one micro-batch; their names, and nothing else of them, pass through the driver.
 FILES_PER_BATCH = 1000
 
+#: What a job that can't read its input raises.
+SPARK_FAILURES = (PySparkException, Py4JJavaError)
+
 REPORT = "path string, file_name string, status string, rows bigint, problems array<string>"
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -58,7 +62,7 @@ def _unreadable(spark: SparkSession, paths: list[str]) -> list[str]:
         try:
             spark.read.parquet(path).write.format("noop").mode("overwrite").save()
             return False
-        except PySparkException:
+        except SPARK_FAILURES:
             return True
 
     with ThreadPoolExecutor(8) as pool:
@@ -90,7 +94,7 @@ def guard_store(spark: SparkSession, folder: str, reference: T.StructType, out:
         accepted = [r for r in judged if r["status"] == "accepted"]
         try:
             _take_in(spark, accepted, types, os.path.join(out, "store", place))
-        except PySparkException:
+        except SPARK_FAILURES:
             bad = set(_unreadable(spark, [r["path"] for r in accepted]))
             if not bad:
                 raise

@@ -163,15 +163,14 @@ def test_pearson_matrix_is_pairwise_complete(spark):
     n = 300
     x = rng.normal(size=n)
     y = 2 * x + rng.normal(scale=0.1, size=n)
-    z = rng.normal(size=n) * 1e6 + 5e9   # large offset: needs the shift for stability
+    z = rng.normal(size=n) * 1e6 + 5e9   # large offset: needs centred sums
     x[[3, 10]] = [INF, NAN]
     y[[5, 10, 11]] = [-INF, NAN, INF]
     rows = [(float(a), float(b), None if i == 20 else float(c)) for i, (a, b, c) in enumerate(zip(x, y, z))]
     df = spark.createDataFrame(rows, "x double, y double, z double")
     cols = ["x", "y", "z"]
     data = np.array([[np.nan if v is None else v for v in r] for r in rows])
-    shifts = [float(np.nanmean(np.where(np.isfinite(data[:, i]), data[:, i], np.nan))) for i in range(3)]
-    got = {(r["col_a"], r["col_b"]): r for r in A.pearson_matrix(df, cols, shifts).collect()}
+    got = {(r["col_a"], r["col_b"]): r for r in A.pearson_matrix(df, cols).collect()}
     for (i, a), (j, b) in itertools.product(enumerate(cols), repeat=2):
         ok = np.isfinite(data[:, i]) & np.isfinite(data[:, j])
         want = 1.0 if i == j else float(np.corrcoef(data[ok, i], data[ok, j])[0, 1])
@@ -186,6 +185,26 @@ def test_pearson_matrix_constant_column_has_no_correlation(spark):
     assert got[("x", "c")] is None and got[("c", "c")] == 1.0
 
 
+def test_pearson_matrix_keeps_a_tiny_spread_far_from_the_mean(spark):
+    """y is known only where x lies within 1e-3 of 1e9; over all rows x is spread widely around 0."""
+    rng = np.random.default_rng(3)
+    near = [(1e9 + float(v), float(v) * 2 + float(rng.normal(scale=1e-4))) for v in rng.integers(-8, 8, 200) * 2.0 ** -13]
+    rows = near + [(float(v), None) for v in rng.normal(scale=1e9, size=400)] + [(5.0, None), (NAN, 1.0)]
+    df = spark.createDataFrame(rows, "x double, y double").repartition(5)
+    x, y = np.array([r[0] for r in near]) - 1e9, np.array([r[1] for r in near])
+    got = {(r["col_a"], r["col_b"]): r for r in A.pearson_matrix(df, ["x", "y"]).collect()}
+    assert got[("x", "y")]["pair_rows"] == 200
+    assert got[("x", "y")]["r"] == pytest.approx(float(np.corrcoef(x, y)[0, 1]), abs=1e-6) == got[("y", "x")]["r"]
+
+
+def test_nth_smallest_value_is_exact(spark):
+    values = [5, -3, 5, 5, 1 << 62, -(1 << 63), 7, (5 << 16) + 1]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    for n in range(1, len(values) + 1):
+        value, among = A._nth_smallest(df, "v", n)
+        assert value == sorted(values)[n - 1] and among == n - sum(v < value for v in values)
+
+
 def test_row_sample_is_exact_size(spark):
     rows = [(f"f{i % 3}.parquet", i) for i in range(1000)]
     df = spark.createDataFrame(rows, "source_file string, v int").repartition(4)
