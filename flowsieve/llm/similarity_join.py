@@ -152,6 +152,34 @@ def _multiply(percent: int):
     return run
 
 
+def link_groups(matrix: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar rows of each group; rows of different groups aren't compared.
+
+    ``matrix`` has group_id, doc_id, n_shingles and columns, the shingles that a
+    row may share with others."""
+    centre = F.struct(F.size("columns") - F.col("n_shingles"), F.size("columns"), -F.col("doc_id"))
+    centres = matrix.groupBy("group_id").agg(F.max_by(F.struct("doc_id", "n_shingles", "columns"), centre).alias("c")).select(
+        "group_id", F.col("c.doc_id").alias("centre"), F.col("c.n_shingles").alias("centre_size"), F.col("c.columns").alias("centre_columns"))
+    common = F.size(F.array_intersect("columns", "centre_columns"))
+    matrix = (matrix.join(centres, "group_id")
+              .withColumn("open", ~_similar(common, "n_shingles", "centre_size", percent))
+              .select("group_id", "centre", "doc_id", "n_shingles", "columns", "open").checkpoint())
+    links = matrix.where("NOT open AND doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
+
+    blocks = matrix.groupBy("group_id").agg(
+        F.ceil(F.sum(F.size("columns")) / BLOCK_ENTRIES).alias("blocks"),
+        F.ceil(F.sum(F.when(F.col("open"), F.size("columns"))) / BLOCK_ENTRIES).alias("open_blocks")).where("open_blocks > 0")
+    cells = matrix.join(blocks, "group_id").select("group_id", "doc_id", "n_shingles", "columns", "open", "blocks", "open_blocks")
+    place = F.xxhash64("doc_id")
+    across = cells.select("group_id", F.explode(F.sequence(F.lit(0), F.col("open_blocks") - 1)).alias("i"), F.pmod(place, F.col("blocks")).alias("j"),
+                          "doc_id", "n_shingles", "columns", F.lit(False).alias("open"))
+    down = cells.where("open").select("group_id", F.pmod(place, F.col("open_blocks")).alias("i"),
+                                      F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"),
+                                      "doc_id", "n_shingles", "columns", "open")
+    cells = across.union(down).repartition("group_id", "i", "j")  # or all blocks of a group would go to one task
+    return links.union(cells.groupBy("group_id", "i", "j").applyInArrow(_multiply(percent), "a long, b long"))
+
+
 def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Component of every document under the links of at least ``percent`` per cent similarity.
 
@@ -187,27 +215,7 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     matrix = (matrix.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group_id")), "doc_id")
               .select("group_id", "doc_id", "n_shingles", F.col("columns.shingle").alias("columns")).checkpoint())
 
-    centre = F.struct(F.size("columns") - F.col("n_shingles"), F.size("columns"), -F.col("doc_id"))
-    centres = matrix.groupBy("group_id").agg(F.max_by(F.struct("doc_id", "n_shingles", "columns"), centre).alias("c")).select(
-        "group_id", F.col("c.doc_id").alias("centre"), F.col("c.n_shingles").alias("centre_size"), F.col("c.columns").alias("centre_columns"))
-    common = F.size(F.array_intersect("columns", "centre_columns"))
-    matrix = (matrix.join(centres, "group_id")
-              .withColumn("open", ~_similar(common, "n_shingles", "centre_size", percent))
-              .select("group_id", "centre", "doc_id", "n_shingles", "columns", "open").checkpoint())
-    links = matrix.where("NOT open AND doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
-
-    blocks = matrix.groupBy("group_id").agg(
-        F.ceil(F.sum(F.size("columns")) / BLOCK_ENTRIES).alias("blocks"),
-        F.ceil(F.sum(F.when(F.col("open"), F.size("columns"))) / BLOCK_ENTRIES).alias("open_blocks")).where("open_blocks > 0")
-    cells = matrix.join(blocks, "group_id").select("group_id", "doc_id", "n_shingles", "columns", "open", "blocks", "open_blocks")
-    place = F.xxhash64("doc_id")
-    across = cells.select("group_id", F.explode(F.sequence(F.lit(0), F.col("open_blocks") - 1)).alias("i"), F.pmod(place, F.col("blocks")).alias("j"),
-                          "doc_id", "n_shingles", "columns", F.lit(False).alias("open"))
-    down = cells.where("open").select("group_id", F.pmod(place, F.col("open_blocks")).alias("i"),
-                                      F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"),
-                                      "doc_id", "n_shingles", "columns", "open")
-    links = links.union(across.union(down).groupBy("group_id", "i", "j").applyInArrow(_multiply(percent), "a long, b long"))
-
+    links = link_groups(matrix, percent)
     found = components(links).select(F.col("node").alias("class_id"), "component")
     classes = classes.join(found, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
     return (rows.join(classes, same, "left")
