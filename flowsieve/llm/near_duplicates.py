@@ -12,10 +12,9 @@ The steps keep large groups apart from the number of pairs:
    shares most buckets with others. Copies of one original thereby meet in a star.
 3. Members of buckets that still hold several components may have other links.
    A linked document shares most of its shingles, so those with too many
-   shingles of their own are done. The others are compared across components, if
-   the numbers of their shingles and sketches of the signatures (four bits of
-   each value) allow a link; sketches exclude a true one with a probability of
-   about 1e-6.
+   shingles of their own are done. Documents connected by the buckets of the
+   others form groups, in which full sets are compared block by block
+   (``similarity_join.link_groups``), so pairs are never written out.
 4. Links give connected components, and each keeps its least ``doc_id``.
 
 With the default bands a pair at the threshold is missed with a probability of
@@ -33,13 +32,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm import words as W
 from flowsieve.llm.bitmaps import texts_of
 from flowsieve.llm.components import components
 from flowsieve.llm.setup import prepare
+from flowsieve.llm.similarity_join import link_groups
 
 SHINGLE_WORDS = 5
 BANDS = 32
@@ -74,13 +74,12 @@ def _lists(values: np.ndarray, borders: np.ndarray) -> pa.Array:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, set size, two hashes of the whole set, band keys and sketch of each document."""
+    """doc_id, set size, two hashes of the whole set and band keys of each document."""
     for ids, hashes, borders in _each_group(batches):
         sizes = np.diff(borders)
         full = np.flatnonzero(sizes)
         digest = np.zeros((2, len(sizes)), np.uint64)
         keys = np.zeros((len(full), BANDS), np.uint64)
-        sketch = np.zeros((len(full), 0), np.uint64)
         if len(full):
             starts = borders[:-1][full]
             digest[0, full] = np.add.reduceat(hashes, starts)
@@ -90,13 +89,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys += np.arange(1, BANDS + 1, dtype=np.uint64)
             for j in range(BAND_VALUES):
                 keys = W.mix(keys * np.uint64(0x9E3779B97F4A7C15) + banded[:, :, j])
-            parts = (W.mix(values.astype(np.uint64)) & np.uint64(15)).astype(np.uint8)
-            sketch = np.ascontiguousarray(parts[:, ::2] << 4 | parts[:, 1::2]).view(np.uint64)
         yield pa.RecordBatch.from_arrays(
             [ids, pa.array(sizes.astype(np.int64)), pa.array(digest[0].view(np.int64)), pa.array(digest[1].view(np.int64)),
-             _lists(keys.ravel(), np.concatenate(([0], np.cumsum(np.where(sizes > 0, BANDS, 0))))),
-             _lists(sketch.ravel(), np.concatenate(([0], np.cumsum(np.where(sizes > 0, sketch.shape[1], 0)))))],
-            names=["doc_id", "n_shingles", "digest", "digest2", "bands", "sketch"])
+             _lists(keys.ravel(), np.concatenate(([0], np.cumsum(np.where(sizes > 0, BANDS, 0)))))],
+            names=["doc_id", "n_shingles", "digest", "digest2", "bands"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,27 +111,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _may_be_similar(sketch: Column, other: Column, percent: int) -> Column:
-    """Whether two sketches differ in no more values than those of linked documents do: five standard deviations above the mean."""
-    n, differ = BANDS * BAND_VALUES, (1 - percent / 100) * 15 / 16
-    differing = F.lit(0)
-    for i in range(n // 16):
-        bits = sketch[i].bitwiseXOR(other[i])
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        differing += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-    return differing <= round(n * differ + 5 * (n * differ * (1 - differ)) ** 0.5)
-
-
 def _without_loners(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Members with ``common``, the number of their shingles that other documents have, unless it is too low for a link."""
+    """Members, without those that share too few of their shingles with other documents for a link."""
     sets = (texts_of(texts, members.select("doc_id"))
             .mapInArrow(_sets, "doc_id long, shingles array<long>"))
     own = (sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
            .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
            .groupBy("doc_id").agg(F.count("*").alias("own")))
-    return (members.join(own, "doc_id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
-            .where(100 * F.col("common") >= percent * F.col("n_shingles")).drop("own"))
+    return (members.join(own, "doc_id", "left")
+            .where(100 * (F.col("n_shingles") - F.coalesce("own", F.lit(0))) >= percent * F.col("n_shingles")).drop("own"))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -146,8 +130,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     prepare(docs)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    signed = (texts.mapInArrow(_sign, "doc_id long, n_shingles long, digest long, digest2 long, "
-                                      "bands array<long>, sketch array<long>").checkpoint())
+    signed = (texts.mapInArrow(_sign, "doc_id long, n_shingles long, digest long, digest2 long, bands array<long>").checkpoint())
     same = ["n_shingles", "digest", "digest2"]
     classes = signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("class_id"))
     heads = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
@@ -168,19 +151,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         "component", F.coalesce("component", "doc_id"))
     open_buckets = (apart.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
                     .where("lo != hi").select("bucket"))
-    apart = apart.join(open_buckets, "bucket", "left_semi").select("bucket", "doc_id", "component").checkpoint()
-    signs = _without_loners(heads.join(apart.select("doc_id").distinct(), "doc_id", "left_semi"), texts, percent)
-    apart = apart.join(signs.select("doc_id", "n_shingles", "common", "bands", "sketch"), "doc_id")
-    x, y = apart.alias("x"), apart.alias("y")
-    most = F.least("x.common", "y.common")  # two members share no more than this
-    rest = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") > F.col("y.doc_id"))
-                   & (F.col("x.component") != F.col("y.component"))
-                   & (100 * most >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - most))
-                   & _may_be_similar(F.col("x.sketch"), F.col("y.sketch"), percent)
-                   & (F.array_intersect("x.bands", "y.bands")[0] == F.col("x.bucket")))
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-            .join(star, ["a", "b"], "left_anti"))
-    links = links.union(_confirmed(rest.checkpoint(), texts, percent))
+    apart = apart.join(open_buckets, "bucket", "left_semi").select("bucket", "doc_id").checkpoint()
+    rest = _without_loners(heads.select("doc_id", "n_shingles").join(apart.select("doc_id").distinct(), "doc_id", "left_semi"), texts, percent).checkpoint()
+    apart = apart.join(rest.select("doc_id"), "doc_id", "left_semi")
+    ends = apart.groupBy("bucket").agg(F.min("doc_id").alias("least_id"))
+    groups = components(apart.join(ends, "bucket").select("doc_id", "least_id")).select(F.col("node").alias("doc_id"), F.col("component").alias("group_id"))
+    sets = texts_of(texts, groups.select("doc_id")).mapInArrow(_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
+    matrix = (groups.join(sets, "doc_id")
+              .select("group_id", "doc_id", F.size("shingles").cast("long").alias("n_shingles"), F.col("shingles").alias("columns")))
+    links = links.union(link_groups(matrix.checkpoint(), percent))
 
     found = components(links).select(F.col("node").alias("class_id"), "component")
     classes = classes.join(found, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
@@ -190,6 +169,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The documents without those that have a kept near duplicate; rows without a ``doc_id`` stay."""
+    """The documents without those that have a kept near duplicate.
+
+    Of rows that repeat a ``doc_id`` one stays; rows without a ``doc_id`` all do."""
     dropped = near_duplicate_groups(docs, percent).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
+        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
