@@ -4,11 +4,13 @@ Menus, cookie notices and similar lines stand in many documents of one host.
 Lines are normalised (case and white space), hashed, and counted per host by
 the number of documents that hold them. Lines above the limit are removed, and
 documents that lose most of their words are rejected, as are documents that are
-too short or mostly repeat themselves. The limit is the same for all hosts, so a
-line that is removed stays removed when the host grows by other documents.
+too short or mostly repeat themselves. The limit grows with the square root of a
+host's documents: ten times the corpus doesn't strip ordinary lines, and menus of
+a large host are found although they stand in a small part of it.
 
 Null and empty texts have no words and are rejected as too short. Rows without
-a host are treated as one host's. Repeated rows count as documents of their own.
+a host are treated as one host's. Documents with equal lines count once, so a
+document that was delivered often keeps its lines.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from flowsieve.llm.setup import prepare
 #: A document needs this many words, and at most this percentage of them in repeated five-word windows.
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
-#: A line is removed if more than so many documents of the host hold it.
+#: A line is removed if more documents of the host hold it than this, and than half the square root of the host's documents.
 LINE_DOCUMENTS = 10
 #: A document is depleted if removed lines held more than this share of its words.
 MOST_REMOVED = 0.5
@@ -119,14 +121,15 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
                         F.col("text").cast("string"))
             .mapInArrow(_read, "doc_id long, host string, " + ", ".join(f"{f} long" for f in _FIGURES)
                         + ", lines array<struct<ordinal:long,hash:long,words:long>>")
-            .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    lines = read.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
-    frequent = (lines.dropDuplicates(["row", "hash"]).groupBy("host", "hash").agg(F.count("*").alias("documents"))
-                .where(f"documents > {LINE_DOCUMENTS}").select("host", "hash"))
+            .withColumns({"row": F.monotonically_increasing_id(), "content": F.xxhash64("lines")}).checkpoint())
+    lines = read.select("row", "host", "content", F.explode("lines").alias("l")).select("row", "host", "content", "l.*")
+    hosts = read.select("host", "content").distinct().groupBy("host").agg((F.sqrt(F.count("*")) / 2).alias("limit"))
+    frequent = (lines.select("host", "hash", "content").distinct().groupBy("host", "hash").agg(F.count("*").alias("documents"))
+                .where(f"documents > {LINE_DOCUMENTS}").join(hosts, "host").where("documents > limit").select("host", "hash"))
     removed = (lines.join(frequent, ["host", "hash"], "left_semi").groupBy("row")
                .agg(F.sum("words").alias("removed_words"), F.array_sort(F.collect_set("ordinal")).alias("removed_lines")))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return (read.drop("lines").join(removed, "row", "left")
+    return (read.drop("lines", "content").join(removed, "row", "left")
             .withColumn("removed_words", F.coalesce("removed_words", F.lit(0).cast("long")))
             .withColumn("removed_lines", F.coalesce("removed_lines", F.expr("CAST(array() AS array<long>)")))
             .withColumn("base_failed", failed)
