@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,7 +39,7 @@ UNSEEN = frozenset("script style title textarea template iframe noembed noframes
 ENDED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
                     "tr": {"tr"}, "option": {"option"}}
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+(?:>|\Z))""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|["'])*+>|[^>]*+(?:>|\Z))""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/>]|$)|display\s*:\s*none""", re.I)
 _PART = re.compile(r"[a-z]+")
@@ -59,7 +60,8 @@ def _marks(tag: str, attributes: str) -> tuple[str, ...]:
 def leaf_blocks(page: str) -> list[Block]:
     """Text and features of each block with text, in page order."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, tuple[str, ...]]] = []
+    open_tags: list[tuple[str, frozenset[str]]] = []  # with the marks of all that they stand in
+    times_open: Counter[str] = Counter()
     pieces: list[str] = []
     linked = at = 0
     in_link = False
@@ -69,7 +71,7 @@ def leaf_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
             n = len(text)
-            marks = {mark for _, own in open_tags for mark in own}
+            marks = set(open_tags[-1][1]) if open_tags else set()
             marks.add(f"block {open_tags[-1][0]}" if open_tags else "block none")
             marks.add(f"length {0 if n < 20 else 1 if n < 60 else 2 if n < 200 else 3}")
             if 2 * linked > n:
@@ -102,19 +104,22 @@ def leaf_blocks(page: str) -> list[Block]:
         finish()
         in_link = False
         if closing:
-            for depth in range(len(open_tags) - 1, -1, -1):
-                if open_tags[depth][0] == tag:
-                    del open_tags[depth:]
+            while times_open[tag]:
+                ended = open_tags.pop()[0]
+                times_open[ended] -= 1
+                if ended == tag:
                     break
         elif tag in UNSEEN:
             stop = re.compile(f"</{tag}", re.I).search(page, at)
             at = stop.start() if stop else end
         elif tag not in VOID:
             if open_tags and (open_tags[-1][0] == "p" or tag in ENDED_BY_SIBLING.get(open_tags[-1][0], ())):
-                open_tags.pop()
+                times_open[open_tags.pop()[0]] -= 1
             if tag == "body" and open_tags and open_tags[-1][0] == "head":
-                open_tags.pop()
-            open_tags.append((tag, _marks(tag, attributes)))
+                times_open[open_tags.pop()[0]] -= 1
+            own, around = frozenset(_marks(tag, attributes)), open_tags[-1][1] if open_tags else frozenset()
+            open_tags.append((tag, around if own <= around else around | own))
+            times_open[tag] += 1
     finish()
     return blocks
 
