@@ -39,18 +39,17 @@ class LicenseAutomaton:
     def __init__(self, phrases: list[list[int]], notices: list[list[int]]):
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.places: list[dict[int, int]] = [{}]  # notice: where a run of this state first ends in it
+        self.places: list[dict[int, set[int]]] = [{}]  # notice: where runs of this state end in it
         for number, sequence in enumerate(notices + phrases):
             last = 0
             for at, word in enumerate(sequence):
                 last = self._extend(last, word)
                 if number < len(notices):
-                    self.places[last].setdefault(number, at + 1)
+                    self.places[last].setdefault(number, set()).add(at + 1)
         order = sorted(range(1, len(self.next)), key=lambda s: self.length[s])
         for state in reversed(order):
-            for notice, end in self.places[state].items():
-                own = self.places[self.link[state]]
-                own[notice] = min(end, own.get(notice, end))
+            for notice, ends in self.places[state].items():
+                self.places[self.link[state]].setdefault(notice, set()).update(ends)
         #: For each state the (size, number) of phrases that its longest run ends with.
         self.ends: list[tuple[tuple[int, int], ...]] = [()] * len(self.next)
         own_ends: dict[int, list[tuple[int, int]]] = {}
@@ -110,17 +109,18 @@ def _hashes(texts: list[str]) -> list[list[int]]:
     return [words.hash[a:b].tolist() for a, b in zip(words.first[:-1], words.first[1:])]
 
 
-def _chains(runs: list[tuple[int, int, dict[int, int]]], sizes: list[int]) -> list[tuple[int, int, int, float]]:
+def _chains(runs: list[tuple[int, int, dict[int, set[int]]]], sizes: list[int]) -> list[tuple[int, int, int, float]]:
     """Notices that chained runs (document start, stop, places) cover: (notice, start, stop, share covered)."""
     found, current = [], {}
     for start, stop, places in runs:
-        for notice, end in places.items():
-            begin = end - (stop - start)
+        for notice, ends in places.items():
             chain = current.get(notice)
-            if chain and begin >= chain[2] and start - chain[1] <= MOST_GAP:
-                chain[1], chain[2], chain[3] = stop, end, chain[3] + stop - start
+            # Where a notice repeats the run's words, the run belongs to the first place after those that the chain has covered.
+            after = [end for end in ends if chain and end - (stop - start) >= chain[2]]
+            if after and start - chain[1] <= MOST_GAP:
+                chain[1], chain[2], chain[3] = stop, min(after), chain[3] + stop - start
             else:
-                chain = current[notice] = [start, stop, end, stop - start]
+                chain = current[notice] = [start, stop, min(ends), stop - start]
                 found.append((notice, chain))
     return [(notice, c[0], c[1], c[3] / sizes[notice]) for notice, c in found if c[3] >= LEAST_COVER * sizes[notice]]
 
