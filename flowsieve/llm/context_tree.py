@@ -18,8 +18,9 @@ The word-frequency score needs the count of every word. Words of the sample are
 counted along with the contexts, which covers all common ones. The others are
 rare, so their occurrences are shuffled by word without hot keys.
 
-Null and empty texts hold only the end. ``doc_id`` must be unique; rows without
-one are left out. Without training texts all counts are zero.
+Null and empty texts hold only the end. Repeated rows are scored and counted as
+often as they stand there; rows without a ``doc_id`` are left out. Without
+training texts all counts are zero.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ from flowsieve.llm.setup import prepare
 DEPTH = 6
 SAMPLE_DOCUMENTS = 2048
 SAMPLE_BYTES = 4_000_000
+#: Of longer texts the sample takes an excerpt of so many characters, from a place that depends on the document.
+EXCERPT = 100_000
 NODE_SHARE = 1 / 40_000
 
 _END = 0xFF  # never a byte of UTF-8
@@ -163,11 +166,13 @@ def weigh(tree: Contexts, counts: np.ndarray) -> np.ndarray:
 def _sample(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Text of the sample and the hashes of its words."""
     draw = F.xxhash64("doc_id")
-    chosen = (training.where(f"length(text) <= {SAMPLE_BYTES // 40}").groupBy(F.pmod(draw, F.lit(SAMPLE_DOCUMENTS)))
+    chosen = (training.groupBy(F.pmod(draw, F.lit(SAMPLE_DOCUMENTS)))
               .agg(F.min_by("doc_id", F.struct(draw, "doc_id")).alias("doc_id")))
     # Bounded: so many documents, and no more bytes than the sample may have.
     picked, size = [], 0
-    for row in training.join(chosen, "doc_id", "left_semi").orderBy(draw, "doc_id").select("text").toLocalIterator():
+    begin = F.pmod(draw, F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1).cast("int") + 1
+    excerpts = training.join(chosen, "doc_id", "left_semi").select("doc_id", F.substr("text", begin, F.lit(EXCERPT)).alias("text"))
+    for row in excerpts.orderBy(draw, "doc_id").select("text").toLocalIterator():
         size += len(row["text"].encode())
         if size > SAMPLE_BYTES:
             break
@@ -244,7 +249,7 @@ def score_documents(docs: DataFrame, training: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo), pa.array(words.counts.astype(np.int64)),
                      pa.array(np.bincount(text, of_common[at[known]] > 0, hi - lo).astype(np.int64)),
-                     pa.array(np.bincount(text, weights[at[known]], hi - lo)),
+                     pa.array(np.bincount(text, weights[at[known]], hi - lo).astype(np.float64)),
                      pa.array(np.add.reduceat(each.astype(np.float64), begins[:-1] - 2)), pa.array(np.diff(begins))],
                     names=["doc_id", "n_words", "n_common", "common", "score", "n_bytes"])
 
@@ -272,12 +277,15 @@ def score_documents(docs: DataFrame, training: str) -> DataFrame:
     rare_sums = (met.select("doc_id", "n", by_word.alias("c"), vocabulary.alias("new")).groupBy("doc_id")
                  .agg(F.sum(F.expr("IF(c > 0, n, 0)")).alias("n_rare"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("rare"),
                       F.sum("new").alias("new")).checkpoint())
+    repeated = texts.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
     distinct = int((of_common > 0).sum()) + (ends > 0) + (rare_sums.agg(F.sum("new")).first()[0] or 0)
     tokens = trained + ends
     per_token = float(np.log10(tokens + distinct + 1.0))
     end = float(np.log10(ends + 1.0))
+    per_row = rare_sums.join(repeated, "doc_id", "left").select(  # rows that repeat a document have added up
+        "doc_id", F.expr("n_rare div coalesce(rows, 1)").alias("n_rare"), (F.col("rare") / F.coalesce("rows", F.lit(1))).alias("rare"))
     return (texts.mapInArrow(score, "doc_id long, n_words long, n_common long, common double, score double, n_bytes long")
-            .join(rare_sums, "doc_id", "left").na.fill(0, ["n_rare", "rare"])
+            .join(per_row, "doc_id", "left").na.fill(0, ["n_rare", "rare"])
             .select("doc_id", (F.col("n_words") + 1).alias("n_tokens"),
                     (F.col("n_common") + F.col("n_rare") + int(ends > 0)).alias("n_known"),
                     F.lit(tokens).cast("long").alias("train_tokens"),
