@@ -74,6 +74,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), name)
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a table that the caller made itself in this run and no longer needs."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def root_path(spark: SparkSession, root: str, name: str) -> str:
     """A folder for jobs that go on with new files under ``root``, such as streams, and for reports."""
     tag = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
