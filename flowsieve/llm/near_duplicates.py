@@ -8,13 +8,12 @@ are candidates, and a link is confirmed on the full sets.
 The steps keep large groups apart from the number of pairs:
 
 1. Documents with equal sets form a class; only its least ``doc_id`` goes on.
-2. In each band bucket, members are compared with one pivot, the member that
-   shares most buckets with others. Copies of one original thereby meet in a star.
-3. Members of buckets that still hold several components may have other links.
-   A linked document shares most of its shingles, so those with too many
-   shingles of their own are done. Documents connected by the buckets of the
-   others form groups, in which full sets are compared block by block
-   (``similarity_join.link_groups``), so pairs are never written out.
+2. Of the members of band buckets, those with too many shingles that no other
+   member has are done: a linked document shares most of its shingles.
+3. Documents connected by the buckets of the others form groups, in which full
+   sets are compared: all with the one that shares most, and only those that
+   this doesn't link with all others, block by block. So pairs are never written
+   out, and copies of one original meet in a star.
 4. Links give connected components, and each keeps its least ``doc_id``.
 
 With the default bands a pair at the threshold is missed with a probability of
@@ -100,17 +99,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([ids, _lists(hashes, borders)], names=["doc_id", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose full sets reach the similarity; each set is made from its text anew."""
-    sets = (texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-            .mapInArrow(_sets, "doc_id long, shingles array<long>"))
-    common = F.size(F.array_intersect("s", "t"))
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("s")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("t")), "b")
-            .where(100 * common >= percent * (F.size("s") + F.size("t") - common))
-            .select("a", "b"))
-
-
 def _without_loners(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Members, without those that share too few of their shingles with other documents for a link."""
     sets = (texts_of(texts, members.select("doc_id"))
@@ -137,29 +125,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     members = heads.select("doc_id", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = members.join(crowded, "bucket").checkpoint()
-    shared = members.groupBy("doc_id").agg(F.sum("n").alias("shared"))
-    pivots = (members.select("doc_id", "bucket").join(shared, "doc_id").groupBy("bucket")
-              .agg(F.max(F.struct("shared", (-F.col("doc_id")).alias("p"))).alias("m"))
-              .select("bucket", (-F.col("m.p")).alias("pivot")))
-    star = (members.join(pivots, "bucket").where("doc_id != pivot")
-            .select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct().checkpoint())
-    links = _confirmed(star, texts, percent).checkpoint()
-
-    found = components(links)
-    apart = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    open_buckets = (apart.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                    .where("lo != hi").select("bucket"))
-    apart = apart.join(open_buckets, "bucket", "left_semi").select("bucket", "doc_id").checkpoint()
-    rest = _without_loners(heads.select("doc_id", "n_shingles").join(apart.select("doc_id").distinct(), "doc_id", "left_semi"), texts, percent).checkpoint()
-    apart = apart.join(rest.select("doc_id"), "doc_id", "left_semi")
-    ends = apart.groupBy("bucket").agg(F.min("doc_id").alias("least_id"))
-    groups = components(apart.join(ends, "bucket").select("doc_id", "least_id")).select(F.col("node").alias("doc_id"), F.col("component").alias("group_id"))
+    members = members.join(crowded.select("bucket"), "bucket").checkpoint()
+    rest = _without_loners(heads.select("doc_id", "n_shingles").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), texts, percent)
+    members = members.join(rest.select("doc_id"), "doc_id", "left_semi").checkpoint()
+    ends = members.groupBy("bucket").agg(F.min("doc_id").alias("least_id"))
+    groups = components(members.join(ends, "bucket").select("doc_id", "least_id")).select(F.col("node").alias("doc_id"), F.col("component").alias("group_id"))
     sets = texts_of(texts, groups.select("doc_id")).mapInArrow(_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
     matrix = (groups.join(sets, "doc_id")
               .select("group_id", "doc_id", F.size("shingles").cast("long").alias("n_shingles"), F.col("shingles").alias("columns")))
-    links = links.union(link_groups(matrix.checkpoint(), percent))
+    links = link_groups(matrix.checkpoint(), percent)
 
     found = components(links).select(F.col("node").alias("class_id"), "component")
     classes = classes.join(found, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
