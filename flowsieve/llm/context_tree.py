@@ -1,32 +1,35 @@
 """Language-model scores by context-tree weighting, beside a word-frequency score.
 
 The model predicts each byte of a text (A-Z lower-cased), and then its end, bit
-by bit from the bytes before it. A context is a string of up to ``DEPTH``
-preceding bytes; for each context and each bit position the Krichevsky-Trofimov
-estimate of the training counts predicts the next bit. Context-tree weighting
-mixes the estimates of all depths, by how well each would have coded the
-training texts.
-
-Which contexts are nodes of the tree is settled on a bounded sample: a context
-must hold ``NODE_SHARE`` of the sample's bytes, so there are at most
-``DEPTH / NODE_SHARE`` nodes. Rarer contexts share the
-estimate of their longest suffix in the tree. The counts come from all training
-texts. They are summed per partition, then by Spark, and their final table has
-the size of the tree, whatever the size of the corpus.
-
-The word-frequency score needs the count of every word. Words of the sample are
-counted along with the contexts, which covers all common ones. The others are
+by bit from the ``DEPTH`` bytes before it. For each context, that is each string
+of preceding bytes, and each bit position, the Krichevsky-Trofimov estimate of the
+training counts predicts the next bit. Context-tree weighting mixes the estimates
+of all depths, by how well each would have coded the training texts. A context
+that training texts lack predicts like its longest suffix that they have. The
+first ``ALWAYS`` bytes always extend a context; shorter ones serve where the
+training texts lack those.
+
+Every context of every training text is counted, so the model grows with the
+corpus, and no machine holds it whole. Documents are dealt to chunks of bounded
+size. A chunk names each (context, next byte) pair in it once, with its training
+count. The counts are summed by pair; contexts with the same ``ALWAYS`` nearest
+bytes meet in one task, which weighs their part of the tree. The probabilities go
+back to the chunks that named the pairs, by a join in which a pair stands once for
+each chunk, however common it is.
+
+The word-frequency score needs the count of every word. Words of a bounded sample
+are counted per partition, which covers all common ones. The others are
 rare, so their occurrences are shuffled by word without hot keys.
 
 Null and empty texts hold only the end. Repeated rows are scored and counted as
-often as they stand there; rows without a ``doc_id`` are left out. Without
-training texts all counts are zero.
+often as they stand there (equal rows share a chunk); rows without a ``doc_id``
+are left out. Without training texts all counts are zero.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,71 +38,77 @@ from pyspark.sql import functions as F
 
 from flowsieve.llm import words as W
 from flowsieve.llm.setup import prepare
+from flowsieve.session import scratch_path
 
 DEPTH = 6
+ALWAYS = 2
+#: Bytes of text in a chunk, about, and (context, byte) pairs weighed together.
+CHUNK_BYTES = 64_000_000
+PART_PAIRS = 1_000_000
+#: The sample of common words: texts, bytes, and characters of one text (from a place that depends on the document).
 SAMPLE_DOCUMENTS = 2048
 SAMPLE_BYTES = 4_000_000
-#: Of longer texts the sample takes an excerpt of so many characters, from a place that depends on the document.
 EXCERPT = 100_000
-NODE_SHARE = 1 / 40_000
 
+_SPAN = 1 << 19  # bytes handled at once
+_TEXTS = 256  # texts handled at once
 _END = 0xFF  # never a byte of UTF-8
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
 
-@dataclass
-class Contexts:
-    """Tree of contexts; ``child[n, b]`` extends context n by the byte b before it, or is -1."""
+def _groups(borders: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of bounded number and, but for long texts, size."""
+    for lo, hi in W.groups(borders):
+        for at in range(lo, hi, _TEXTS):
+            yield at, min(at + _TEXTS, hi)
 
-    child: np.ndarray
-    parent: np.ndarray
-    depth: np.ndarray
 
-    def __post_init__(self):
-        one = self.child[0]
-        two = self.child[np.maximum(one, 0)]
-        self.first_two = np.where(one[:, None] < 0, 0, np.where(two < 0, one[:, None], two)).astype(np.int32).ravel()
+def pairs(data: np.ndarray, borders: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(context, next byte) pairs of the texts and their ends, and the text of each.
 
-    def of_each(self, text: np.ndarray) -> np.ndarray:
-        """The deepest context before each byte from the third on."""
-        node = self.first_two[text[1:-1].astype(np.int32) << 8 | text[:-2]]
-        going = np.flatnonzero(self.depth[node] == 2)
-        for back in range(3, DEPTH + 1):
-            going = going[going + 2 >= back]
-            deeper = self.child[node[going], text[going + 2 - back]]
-            found = deeper >= 0
-            going = going[found]
-            node[going] = deeper[found]
-        return node
-
-
-def _joined(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Texts in lower case, each followed by its end, after two ends; and where each text begins."""
+    A pair is one number: the nearest preceding byte is the highest, the next byte the lowest."""
     sizes = np.diff(borders)
-    out = np.full(borders[-1] - borders[0] + len(sizes) + 2, _END, np.uint8)
-    at = np.arange(borders[-1] - borders[0]) + np.repeat(np.arange(len(sizes)), sizes) + 2
-    out[at] = _LOWER[data[borders[0]:borders[-1]]]
-    return out, borders - borders[0] + np.arange(len(borders)) + 2
-
-
-def grow_contexts(text: np.ndarray) -> Contexts:
-    """Contexts that occur often enough in the sample; none reaches beyond the begin of a text."""
-    child, parents, depths = np.full((1, 256), -1, np.int32), [np.array([-1])], [np.array([0])]
-    node, alive = np.zeros(len(text), np.int64), np.arange(len(text))
-    for back in range(1, DEPTH + 1):
-        alive = alive[alive >= back]
-        found, own, count = np.unique(node[alive] << 8 | text[alive - back], return_inverse=True, return_counts=True)
-        often = count >= max(2, NODE_SHARE * len(text))
-        fresh = np.where(often, len(child) + np.cumsum(often) - 1, -1)
-        child[found[often] >> 8, found[often] & 255] = fresh[often]
-        child = np.concatenate((child, np.full((often.sum(), 256), -1, np.int32)))
-        parents.append(found[often] >> 8)
-        depths.append(np.full(often.sum(), back))
-        going = (fresh[own] >= 0) & (text[alive - back] != _END)
-        node[alive[going]] = fresh[own][going]
-        alive = alive[going]
-    return Contexts(child, np.concatenate(parents), np.concatenate(depths))
+    padded = np.full(borders[-1] - borders[0] + DEPTH * (len(sizes) + 1), _END, np.uint8)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    padded[np.arange(len(text)) + DEPTH * (text + 1)] = _LOWER[data[borders[0]:borders[-1]]]
+    text = np.repeat(np.arange(len(sizes)), sizes + 1)
+    for lo in range(0, len(text), _SPAN):
+        own = text[lo:lo + _SPAN]
+        at = np.arange(lo, lo + len(own)) + (DEPTH - 1) * own
+        window = padded[at[0]:at[-1] + DEPTH + 1].astype(np.int64)
+        n = len(window) - DEPTH
+        pair = window[DEPTH:].copy()
+        for back in range(1, DEPTH + 1):
+            pair |= window[DEPTH - back:DEPTH - back + n] << 8 * (DEPTH + 1 - back)
+        yield pair[at - at[0]], own
+
+
+def _summed(found: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs in ascending order with the sums of their counts."""
+    pair, n = np.concatenate(found), np.concatenate(times)
+    order = np.argsort(pair, kind="stable")
+    pair = pair[order]
+    first = np.flatnonzero(np.concatenate(([True], pair[1:] != pair[:-1])))
+    return pair[first], np.add.reduceat(n[order], first)
+
+
+def count_pairs(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of a chunk's texts, and how often each occurs in training texts."""
+    found, times, held = [], [], 0
+    for batch in texts.select(["text", "training"]).to_batches():
+        data, borders = W.text_bytes(batch.column(0))
+        training = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+        for lo, hi in _groups(borders):
+            for pair, own in pairs(data, borders[lo:hi + 1]):
+                marked, n = np.unique(pair << 1 | training[lo + own], return_counts=True)
+                found.append(marked >> 1)
+                times.append(n * (marked & 1))
+                held += len(marked)
+            if held > 8 * _SPAN:
+                merged = _summed(found, times)
+                found, times, held = [merged[0]], [merged[1]], 0
+    return _summed(found, times)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -127,44 +136,53 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def weigh(tree: Contexts, counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each next byte in each context, from counts in the deepest contexts."""
-    total = counts.astype(np.float64)
-    levels = [np.flatnonzero(tree.depth == d) for d in range(DEPTH + 1)]
-    for level in reversed(levels[1:]):
-        np.add.at(total, tree.parent[level], total[level])
-    inner = np.zeros(len(total), bool)
-    inner[tree.parent[1:]] = True
-    below = np.zeros(total.shape)
-    stop = np.ones(total.shape, np.float32)  # weight of a context's own estimate against longer contexts
-    for level in filter(len, reversed(levels)):
-        coded = _estimate(*_bits(total[level]))
-        split = below[level] + _estimate(*_bits(counts[level]))
-        mixed = np.where(inner[level][:, None], np.logaddexp(coded, split) - np.log(2), coded)
-        stop[level] = np.where(inner[level][:, None], np.exp(coded - np.log(2) - mixed), 1)
-        if level[0]:
-            np.add.at(below, tree.parent[level], mixed)
-    below = None
-    sure, left = np.zeros(total.shape, np.float32), np.ones(total.shape, np.float32)
-    result = np.zeros(total.shape, np.float32)
-    for level in filter(len, levels):
-        zeros, ones = _bits(total[level])
-        if level[0]:
-            sure[level], left[level] = sure[tree.parent[level]], left[tree.parent[level]]
-        sure[level] += left[level] * stop[level] * (ones + 0.5) / (zeros + ones + 1)
-        left[level] *= 1 - stop[level]
-        zeros, ones = _bits(counts[level])
-        one = np.clip(sure[level] + left[level] * (ones + 0.5) / (zeros + ones + 1), 1e-12, 1 - 1e-7).astype(np.float64)
-        logs = np.zeros((len(level), 1))
-        for width in (1 << i for i in range(8)):
-            p = one[:, width:2 * width]
-            logs = (logs[:, :, None] + np.log10(np.stack((1 - p, p), axis=2))).reshape(len(level), -1)
-        result[level] = logs
+def short_contexts(counts: np.ndarray) -> np.ndarray:
+    """Probability of a one at each inner node of the next byte's tree after each byte, from their counts."""
+    result = np.full(counts.shape, 0.5)
+    for level in (counts.sum(axis=0, keepdims=True), counts):
+        zeros, ones = _bits(level.astype(np.float64))
+        result = np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), result)
     return result
 
 
-def _sample(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Text of the sample and the hashes of its words."""
+def weigh(pair: np.ndarray, n: np.ndarray, short: np.ndarray) -> np.ndarray:
+    """log10 probability of the next byte in its context, for each distinct pair.
+
+    All pairs of training texts whose contexts share their nearest ``ALWAYS`` bytes
+    must be there; ``n`` is 0 for pairs that only other texts have."""
+    context, byte = pair >> 8, pair & 255
+    result = np.zeros(len(pair))
+    for bit in range(8):
+        spot = byte >> (8 - bit) << 8 * DEPTH | context  # a tree of contexts for each beginning of the next byte
+        order = np.argsort(spot)
+        spot, is_one = spot[order], byte[order] >> (7 - bit) & 1
+        zeros, ones, below = n[order] * (1.0 - is_one), n[order] * 1.0 * is_one, np.zeros(len(pair))
+        levels = []
+        for depth in range(DEPTH, ALWAYS - 1, -1):
+            fresh = np.concatenate(([True], spot[1:] != spot[:-1]))
+            first = np.flatnonzero(fresh)
+            zeros, ones, below = (np.add.reduceat(x, first) for x in (zeros, ones, below))
+            coded = mixed = _estimate(zeros, ones)
+            if depth < DEPTH:
+                mixed = np.logaddexp(coded, below) - np.log(2)
+            stop = np.exp(coded - np.log(2) - mixed) if depth < DEPTH else np.ones(len(first))
+            levels.append((np.cumsum(fresh) - 1, zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), stop))
+            nearest, below = spot[first], mixed
+            spot = nearest >> 8
+        sure, left = np.zeros(len(nearest)), np.ones(len(nearest))
+        last = short[nearest >> 8 * (ALWAYS - 1) & 255, 1 << bit | nearest >> 8 * ALWAYS]
+        for members, seen, one, stop in reversed(levels):
+            sure = np.where(seen, sure + left * stop * one, sure)
+            left = np.where(seen, left * (1 - stop), left)
+            last = np.where(seen, one, last)
+            sure, left, last = sure[members], left[members], last[members]
+        one = np.clip(sure + left * last, 1e-12, 1 - 1e-12)
+        result[order] += np.log10(np.where(is_one == 1, one, 1 - one))
+    return result
+
+
+def _common_words(training: DataFrame) -> np.ndarray:
+    """Hashes of the words of a sample."""
     draw = F.xxhash64("doc_id")
     chosen = (training.groupBy(F.pmod(draw, F.lit(SAMPLE_DOCUMENTS)))
               .agg(F.min_by("doc_id", F.struct(draw, "doc_id")).alias("doc_id")))
@@ -178,8 +196,7 @@ def _sample(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             break
         picked.append(row["text"])
     data, borders = W.text_bytes(pa.array(picked, pa.string()))
-    words = W.split_words(data, borders, W.WHITE_SPACE)
-    return _joined(data, borders)[0], np.unique(words.hash)
+    return np.unique(W.split_words(data, borders, W.WHITE_SPACE).hash)
 
 
 def _places(sorted_hashes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,6 +207,35 @@ def _places(sorted_hashes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray,
     return at, sorted_hashes[at] == hashes
 
 
+def pair_scores(texts: DataFrame) -> DataFrame:
+    """(chunk, pair, score): log10 probabilities of the pairs in each chunk of ``texts`` (chunk, text, training)."""
+    spark = texts.sparkSession
+
+    def gather(chunk: tuple, rows: pa.Table) -> pa.Table:
+        pair, n = count_pairs(rows)
+        return pa.table({"chunk": pa.repeat(chunk[0], len(pair)), "pair": pair, "n": n})
+
+    path = scratch_path(spark, f"contexts-{uuid.uuid4().hex}")
+    texts.groupBy("chunk").applyInArrow(gather, "chunk long, pair long, n long").write.parquet(path)
+    named = spark.read.parquet(path)
+    # At most 256 x 256 rows.
+    after_one = (named.where("n > 0").groupBy(F.shiftright("pair", 8 * DEPTH).alias("before"), F.expr("pair & 255").alias("next"))
+                 .agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros((256, 256))
+    counts[after_one["before"].to_numpy(), after_one["next"].to_numpy()] = after_one["n"].to_numpy()
+    short = spark.sparkContext.broadcast(short_contexts(counts))
+
+    def weighed(rows: pa.Table) -> pa.Table:
+        pair = rows["pair"].to_numpy()
+        return pa.table({"pair": pair, "score": weigh(pair, rows["n"].to_numpy(), short.value)})
+
+    parts = 1 + named.count() // PART_PAIRS
+    nearest = F.shiftright("pair", 8 * (DEPTH + 1 - ALWAYS))
+    model = (named.groupBy("pair").agg(F.sum("n").alias("n")).groupBy(F.pmod(F.xxhash64(nearest), F.lit(parts)))
+             .applyInArrow(weighed, "pair long, score double"))
+    return named.select("chunk", "pair").join(model, "pair").select("chunk", "pair", "score")
+
+
 def score_documents(docs: DataFrame, training: str) -> DataFrame:
     """Score every document with models learned from those for which the SQL condition ``training`` holds.
 
@@ -202,60 +248,58 @@ def score_documents(docs: DataFrame, training: str) -> DataFrame:
     prepare(docs)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                         F.coalesce(F.expr(training), F.lit(False)).alias("training")).where("doc_id IS NOT NULL")
-    text, common = _sample(texts.where("training"))
-    tree = grow_contexts(text)
-    nodes = len(tree.parent)
-    shared = spark.sparkContext.broadcast((tree, common))
+    common = _common_words(texts.where("training"))
+    shared = spark.sparkContext.broadcast(common)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts of this partition: (context, byte) pairs, then common words, then words in all, then texts."""
-        tree, common = shared.value
-        seen = np.zeros(nodes * 256 + len(common) + 2, np.int64)
+        """Counts of this partition: common words, then words in all, then texts."""
+        common = shared.value
+        seen = np.zeros(len(common) + 2, np.int64)
         for batch in batches:
             data, borders = W.text_bytes(batch.column(0))
             for lo, hi in W.groups(borders):
-                own, _ = _joined(data, borders[lo:hi + 1])
-                found, times = np.unique(tree.of_each(own).astype(np.int64) << 8 | own[2:], return_counts=True)
-                seen[found] += times
                 words = W.split_words(data, borders[lo:hi + 1], W.WHITE_SPACE)
                 at, known = _places(common, words.hash)
-                seen[nodes * 256:-2] += np.bincount(at[known], minlength=len(common))
+                seen[:-2] += np.bincount(at[known], minlength=len(common))
                 seen[-2:] += len(words.hash), hi - lo
         found = np.flatnonzero(seen)
-        for at in range(0, len(found), 100_000):
-            part = found[at:at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(seen[part])], names=["key", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], names=["key", "n"])
 
-    # As many rows as the tree and the sample's vocabulary have entries, at most.
+    # As many rows as the sample's vocabulary has entries, at most.
     summed = (texts.where("training").select("text").mapInArrow(count, "key long, n long")
               .groupBy("key").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(nodes * 256 + len(common) + 2, np.int64)
+    counts = np.zeros(len(common) + 2, np.int64)
     counts[summed["key"].to_numpy()] = summed["n"].to_numpy()
-    logs = weigh(tree, counts[:nodes * 256].reshape(nodes, 256))
-    of_common, trained, ends = counts[nodes * 256:-2], int(counts[-2]), int(counts[-1])
-    model = spark.sparkContext.broadcast((logs, of_common))
+    of_common, trained, ends = counts[:-2], int(counts[-2]), int(counts[-1])
+    model = spark.sparkContext.broadcast(of_common)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (tree, common), (logs, of_common) = shared.value, model.value
+    def score(texts: pa.Table, known_pairs: pa.Table) -> pa.Table:
+        common, of_common = shared.value, model.value
         weights = np.log10(of_common + 1.0)
-        for batch in batches:
+        order = np.argsort(known_pairs["pair"].to_numpy())
+        of_chunk, logs = known_pairs["pair"].to_numpy()[order].astype(np.uint64), known_pairs["score"].to_numpy()[order]
+        done = []
+        for batch in texts.select(["doc_id", "text"]).to_batches():
             data, borders = W.text_bytes(batch.column(1))
-            for lo, hi in W.groups(borders):
-                own, begins = _joined(data, borders[lo:hi + 1])
-                each = logs[tree.of_each(own), own[2:]]
+            for lo, hi in _groups(borders):
+                total = np.zeros(hi - lo)
+                for pair, own in pairs(data, borders[lo:hi + 1]):
+                    marked = np.sort(pair.view(np.uint64) << 8 | own.view(np.uint64))  # in order, so that the search stays in the cache
+                    total += np.bincount((marked & 255).view(np.int64), logs[np.searchsorted(of_chunk, marked >> 8)], hi - lo)
                 words = W.split_words(data, borders[lo:hi + 1], W.WHITE_SPACE)
                 at, known = _places(common, words.hash)
                 text = words.text_of_word[known]
-                yield pa.RecordBatch.from_arrays(
+                done.append(pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo), pa.array(words.counts.astype(np.int64)),
                      pa.array(np.bincount(text, of_common[at[known]] > 0, hi - lo).astype(np.int64)),
                      pa.array(np.bincount(text, weights[at[known]], hi - lo).astype(np.float64)),
-                     pa.array(np.add.reduceat(each.astype(np.float64), begins[:-1] - 2)), pa.array(np.diff(begins))],
-                    names=["doc_id", "n_words", "n_common", "common", "score", "n_bytes"])
+                     pa.array(total), pa.array(np.diff(borders[lo:hi + 1]) + 1)],
+                    names=["doc_id", "n_words", "n_common", "common", "score", "n_bytes"]))
+        return pa.Table.from_batches(done)
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Words outside the sample: one row for each document and word."""
-        common = shared.value[1]
+        common = shared.value
         for batch in batches:
             data, borders = W.text_bytes(batch.column(1))
             for lo, hi in W.groups(borders):
@@ -284,7 +328,11 @@ def score_documents(docs: DataFrame, training: str) -> DataFrame:
     end = float(np.log10(ends + 1.0))
     per_row = rare_sums.join(repeated, "doc_id", "left").select(  # rows that repeat a document have added up
         "doc_id", F.expr("n_rare div coalesce(rows, 1)").alias("n_rare"), (F.col("rare") / F.coalesce("rows", F.lit(1))).alias("rare"))
-    return (texts.mapInArrow(score, "doc_id long, n_words long, n_common long, common double, score double, n_bytes long")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // CHUNK_BYTES)))
+    scored = (chunked.select("chunk", "doc_id", "text").groupBy("chunk").cogroup(pair_scores(chunked).groupBy("chunk"))
+              .applyInArrow(score, "doc_id long, n_words long, n_common long, common double, score double, n_bytes long"))
+    return (scored
             .join(per_row, "doc_id", "left").na.fill(0, ["n_rare", "rare"])
             .select("doc_id", (F.col("n_words") + 1).alias("n_tokens"),
                     (F.col("n_common") + F.col("n_rare") + int(ends > 0)).alias("n_known"),
