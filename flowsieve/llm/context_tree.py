@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm import words as W
-from flowsieve.llm.setup import prepare
+from flowsieve.llm.setup import prepare, short_lived_shuffles
 from flowsieve.session import scratch_path
 
 DEPTH = 6
@@ -105,7 +105,7 @@ def count_pairs(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
                 found.append(marked >> 1)
                 times.append(n * (marked & 1))
                 held += len(marked)
-            if held > 8 * _SPAN:
+            if held > 4 * _SPAN:
                 merged = _summed(found, times)
                 found, times, held = [merged[0]], [merged[1]], 0
     return _summed(found, times)
@@ -215,8 +215,12 @@ def pair_scores(texts: DataFrame) -> DataFrame:
         pair, n = count_pairs(rows)
         return pa.table({"chunk": pa.repeat(chunk[0], len(pair)), "pair": pair, "n": n})
 
+    # One row for each pair and 64 chunks: its count there, and a bit for each chunk that has it.
     path = scratch_path(spark, f"contexts-{uuid.uuid4().hex}")
-    texts.groupBy("chunk").applyInArrow(gather, "chunk long, pair long, n long").write.parquet(path)
+    with short_lived_shuffles(spark):
+        (texts.groupBy("chunk").applyInArrow(gather, "chunk long, pair long, n long")
+         .groupBy("pair", F.expr("chunk div 64").alias("block"))
+         .agg(F.sum("n").alias("n"), F.expr("bit_or(shiftleft(1L, cast(chunk % 64 AS int)))").alias("chunks")).write.parquet(path))
     named = spark.read.parquet(path)
     # At most 256 x 256 rows.
     after_one = (named.where("n > 0").groupBy(F.shiftright("pair", 8 * DEPTH).alias("before"), F.expr("pair & 255").alias("next"))
@@ -227,13 +231,15 @@ def pair_scores(texts: DataFrame) -> DataFrame:
 
     def weighed(rows: pa.Table) -> pa.Table:
         pair = rows["pair"].to_numpy()
-        return pa.table({"pair": pair, "score": weigh(pair, rows["n"].to_numpy(), short.value)})
+        return pa.table({"pair": pair, "score": weigh(pair, rows["n"].to_numpy(), short.value).astype(np.float32)})
 
     parts = 1 + named.count() // PART_PAIRS
     nearest = F.shiftright("pair", 8 * (DEPTH + 1 - ALWAYS))
     model = (named.groupBy("pair").agg(F.sum("n").alias("n")).groupBy(F.pmod(F.xxhash64(nearest), F.lit(parts)))
-             .applyInArrow(weighed, "pair long, score double"))
-    return named.select("chunk", "pair").join(model, "pair").select("chunk", "pair", "score")
+             .applyInArrow(weighed, "pair long, score float"))
+    of_pair = F.expr("explode(filter(sequence(0, 63), i -> shiftright(chunks, i) % 2 != 0))")
+    return (named.select("pair", "block", "chunks").join(model, "pair").select("block", of_pair.alias("i"), "pair", "score")
+            .select(F.expr("64 * block + i").alias("chunk"), "pair", "score"))
 
 
 def score_documents(docs: DataFrame, training: str) -> DataFrame:
@@ -318,9 +324,10 @@ def score_documents(docs: DataFrame, training: str) -> DataFrame:
     met = texts.mapInArrow(rare, "doc_id long, word long, n int, training boolean")
     by_word = F.expr("sum(IF(training, n, 0)) OVER (PARTITION BY word)")
     vocabulary = F.expr("IF(row_number() OVER (PARTITION BY word ORDER BY training DESC) = 1 AND training, 1, 0)")
-    rare_sums = (met.select("doc_id", "n", by_word.alias("c"), vocabulary.alias("new")).groupBy("doc_id")
-                 .agg(F.sum(F.expr("IF(c > 0, n, 0)")).alias("n_rare"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("rare"),
-                      F.sum("new").alias("new")).checkpoint())
+    with short_lived_shuffles(spark):
+        rare_sums = (met.select("doc_id", "n", by_word.alias("c"), vocabulary.alias("new")).groupBy("doc_id")
+                     .agg(F.sum(F.expr("IF(c > 0, n, 0)")).alias("n_rare"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("rare"),
+                          F.sum("new").alias("new")).checkpoint())
     repeated = texts.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
     distinct = int((of_common > 0).sum()) + (ends > 0) + (rare_sums.agg(F.sum("new")).first()[0] or 0)
     tokens = trained + ends
