@@ -43,7 +43,7 @@ from flowsieve.session import scratch_path
 DEPTH = 6
 ALWAYS = 2
 #: Bytes of text in a chunk, about, and (context, byte) pairs weighed together.
-CHUNK_BYTES = 64_000_000
+CHUNK_BYTES = 32_000_000
 PART_PAIRS = 1_000_000
 #: The sample of common words: texts, bytes, and characters of one text (from a place that depends on the document).
 SAMPLE_DOCUMENTS = 2048
@@ -282,8 +282,10 @@ def score_documents(docs: DataFrame, training: str) -> DataFrame:
     def score(texts: pa.Table, known_pairs: pa.Table) -> pa.Table:
         common, of_common = shared.value, model.value
         weights = np.log10(of_common + 1.0)
-        order = np.argsort(known_pairs["pair"].to_numpy())
-        of_chunk, logs = known_pairs["pair"].to_numpy()[order].astype(np.uint64), known_pairs["score"].to_numpy()[order]
+        of_chunk = known_pairs["pair"].to_numpy()
+        order = np.argsort(of_chunk)
+        of_chunk, logs = of_chunk[order].view(np.uint64), known_pairs["score"].to_numpy()[order]
+        del known_pairs, order
         done = []
         for batch in texts.select(["doc_id", "text"]).to_batches():
             data, borders = W.text_bytes(batch.column(1))
