@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import random
+from datetime import datetime, timedelta, timezone
+
 import pytest
+from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import union_widened
 from flowsieve.operators import audit, experiments, preprocess, traffic
@@ -72,3 +76,29 @@ def test_testing_rows_are_filled_with_given_medians(spark):
     rows = spark.createDataFrame([(1, 3, NAN), (2, None, INF), (3, 4, -1.5)], "flow_uid long, a int, b double")
     found = preprocess.impute_clean(rows, ["a", "b"], {"a": 7.5, "b": 0.25}, keep=["flow_uid"]).orderBy("flow_uid").collect()
     assert [tuple(r) for r in found] == [(1, 3.0, 0.25), (2, 7.5, 0.25), (3, 4.0, -1.5)]
+
+
+def test_campaigns_equal_a_comparison_of_all_pairs(spark):
+    draw, begin = random.Random(7), datetime(2026, 3, 2, tzinfo=timezone.utc)
+    rows = [(uid, begin + timedelta(seconds=draw.randrange(9_000)), draw.choice(["Syn", " benign", None]),
+             f"s{draw.randrange(40)}", f"d{draw.randrange(40)}") for uid in range(1, 301)]
+    rows += [(401, begin, "Syn", "s", "d1x"), (402, begin + timedelta(seconds=300), "Syn", "s", "d2x"),
+             (403, begin + timedelta(seconds=600, microseconds=1), "Syn", "s", "d3x"), (404, None, "Syn", "s", "d1x")]
+    table = spark.createDataFrame(rows, "flow_uid long, timestamp timestamp, label string, source_ip string, destination_ip string")
+    found = {r.campaign_id: (r.flows, r.sources, r.destinations) for r in traffic.attack_campaigns(table).collect()}
+    turned = traffic.attack_campaigns(table.select("flow_uid", "timestamp", "label", F.col("source_ip").alias("destination_ip"),
+                                                   F.col("destination_ip").alias("source_ip")))
+    attacks = [r for r in rows if r[1] and r[2] != " benign"]
+    campaign = {r[0]: r[0] for r in attacks}
+    for _ in attacks:
+        before = dict(campaign)
+        for a in attacks:
+            for b in attacks:
+                if (a[3] == b[3] or a[4] == b[4]) and abs(a[1] - b[1]) <= timedelta(minutes=5):
+                    campaign[a[0]] = min(campaign[a[0]], campaign[b[0]])
+        if campaign == before:
+            break
+    members = {c: [r for r in attacks if campaign[r[0]] == c] for c in set(campaign.values())}
+    assert found == {c: (len(m), len({r[3] for r in m}), len({r[4] for r in m})) for c, m in members.items()}
+    assert found[401] == (2, 1, 2) and found[403] == (1, 1, 1) and len(found) > 10
+    assert {r.campaign_id: (r.flows, r.destinations, r.sources) for r in turned.collect()} == found
