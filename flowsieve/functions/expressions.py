@@ -3,6 +3,8 @@ expression, so it stays inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,9 +35,20 @@ def strip_unicode(c) -> Column:
     return F.regexp_replace(col_of(c), OUTER_WHITESPACE, "")
 
 
+def lower_case(c) -> Column:
+    """Text in lower case.
+
+    The first call of ``lower`` in a JVM sets up case tables for all of
+    Unicode, which took up to 30 s. Only texts with other than ASCII
+    characters need it."""
+    text = col_of(c)
+    ascii_only = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(text.rlike(r"[^\x00-\x7F]"), F.lower(text)).otherwise(ascii_only)
+
+
 def clean_label(c) -> Column:
     """Label trimmed of outer Unicode white space and lower-cased (null stays null)."""
-    return F.lower(strip_unicode(c))
+    return lower_case(strip_unicode(c))
 
 
 def label_binary(c="label") -> Column:
@@ -67,7 +80,7 @@ def file_family(c="source_file") -> Column:
 def file_split(c="source_file") -> Column:
     """'training' / 'testing' (lower-case) from the file name, else null."""
     stem = file_stem(c)
-    return F.when(stem.rlike(FILE_NAME_PATTERN), F.lower(F.regexp_extract(stem, FILE_NAME_PATTERN, 2)))
+    return F.when(stem.rlike(FILE_NAME_PATTERN), lower_case(F.regexp_extract(stem, FILE_NAME_PATTERN, 2)))
 
 
 def is_finite(c) -> Column:
