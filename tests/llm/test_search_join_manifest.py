@@ -152,3 +152,20 @@ def test_manifest_finds_what_was_tampered_with(docs):
             assert (row.leaf, row.subroot, row.root) == (leaf(rows[i], rows[i].text), trees[lang][0], root)
             assert row.proof_sha256 == digest(*[h for left, right in beside for h in left + right])
             assert row.folded_root == folded and row.verified == (folded == root) == (rows[i].found == rows[i].text)
+
+
+def test_a_root_that_does_not_follow_from_the_documents_vouches_for_none(spark, monkeypatch):
+    """Unchanged documents are folded up to the root too; this test swaps the root for a made-up one."""
+    docs = spark.range(20).selectExpr("id AS doc_id", "'en' AS lang", "'web' AS source", "3L AS n_chars", "concat('text ', id) AS text")
+    honest = manifest.verify_documents(docs).collect()
+    assert len(honest) == 20 and all(r.verified and r.folded_root == r.root for r in honest)
+    grow = manifest._grow
+
+    def with_another_root(*args):
+        *below, top = grow(*args)
+        return [*below, top.withColumn("digest", F.unhex(F.lit("ab" * 32)))]
+
+    monkeypatch.setattr(manifest, "_grow", with_another_root)
+    found = manifest.verify_documents(docs).collect()
+    assert {r.root for r in found} == {"ab" * 32} and {r.folded_root for r in found} == {honest[0].root}
+    assert len(found) == 20 and not any(r.verified for r in found)
