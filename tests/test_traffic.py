@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import tempfile
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -40,6 +42,15 @@ def test_near_constant_features_of_large_values(spark):
     assert [(r.source_file, r.column, r.distinct_values, r.min_value) for r in found] == [("a", "x", 2, 1000.0)]
 
 
+def test_values_of_features_that_vary_are_not_counted(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="flowsieve-near-"), "flows")
+    spark.range(100).selectExpr("'a' AS source_file", "id * 1.5D AS varied", "1 + (id % 3) * 1e-8D AS steady").write.parquet(path)
+    found = audit.near_constant_features([spark.read.parquet(path)])
+    assert "varied" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.column, r.distinct_values, r.min_value) for r in found.collect()] == [("steady", 3, 1.0)]
+    assert audit.near_constant_features([spark.read.parquet(path).drop("steady")]).collect() == []
+
+
 def test_schema_status_names_what_does_not_fit(spark):
     flows = spark.createDataFrame([], "flow_uid long, protocol byte, label string, rate double")
     fits = spark.createDataFrame([], "rate float, label string, protocol int, flow_uid long")
