@@ -33,7 +33,7 @@ def check_required_features(features: list[str]) -> None:
 
 def feature_long(df: DataFrame, features: list[str], keys: list[str] | None = None) -> DataFrame:
     """Unpivot features to (keys..., position, column, value), non-finite as null."""
-    return df.select(*(keys or []), X.stack_columns(features, value_sql=X.sql_finite_or_null))
+    return X.finite_cells(df, features, keys)
 
 
 def training_medians(train: DataFrame, features: list[str]) -> DataFrame:
@@ -47,7 +47,7 @@ def training_medians(train: DataFrame, features: list[str]) -> DataFrame:
     alternative with bounded memory.
     """
     long = feature_long(train, features)
-    medians = exact_medians(long, ["position", "column"], "value").drop("column")
+    medians = exact_medians(long, ["position"], "value")
     named = train.sparkSession.createDataFrame(list(enumerate(features, start=1)), "position int, feature string")
     return named.join(medians, "position", "left").select(
         "position", "feature", F.coalesce("median", F.lit(0.0)).alias("median"),

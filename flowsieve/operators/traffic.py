@@ -140,7 +140,7 @@ def feature_shift(flows: DataFrame, features: list[str]) -> DataFrame:
 
     Exact, from one count per distinct value and running sums that are split
     over ranges of values."""
-    values = flows.select("split", X.stack_columns(features, value_sql=X.sql_finite_or_null)).where("value IS NOT NULL")
+    values = X.finite_cells(flows, features, ["split"]).where("value IS NOT NULL")
     counts = values.groupBy("column", (F.col("value") + F.lit(0.0)).alias("value")).agg(
         X.count_if(F.col("split") == "training").alias("training"), X.count_if(F.col("split") == "testing").alias("testing"))
     sums = prefix_below(counts, ["column"], "value", ["training", "testing"])

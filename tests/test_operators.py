@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowsieve.functions import expressions as X
 from flowsieve.operators import audit as A
 from flowsieve.operators import experiments as E
 from flowsieve.operators import folds as FD
@@ -329,3 +330,14 @@ def test_size_outcome_correlation_matches_numpy(spark):
     r = out["f1_score"]
     assert r["pearson"] == pytest.approx(float(np.corrcoef(sizes, f1)[0, 1]))
     assert math.isfinite(r["spearman"])
+
+
+# -- cells ----------------------------------------------------------------------------
+
+def test_cells_keep_their_column_and_lose_non_finite_values(spark):
+    df = spark.createDataFrame([("f", 1, 2.5, None), ("g", None, INF, NAN), (None, 3, -INF, 4.0)], "file string, `a b` int, x double, `q``r` double")
+    got = {tuple(r) for r in X.finite_cells(df, ["a b", "x", "q`r"], ["file"]).collect()}
+    assert got == {("f", 1, "a b", 1.0), ("f", 2, "x", 2.5), ("f", 3, "q`r", None), ("g", 1, "a b", None), ("g", 2, "x", None), ("g", 3, "q`r", None),
+                   (None, 1, "a b", 3.0), (None, 2, "x", None), (None, 3, "q`r", 4.0)}
+    counts, = P.bad_cell_counts(df, ["a b", "x", "q`r"], []).collect()
+    assert tuple(counts) == (3, 3, 1, 1)
