@@ -86,14 +86,14 @@ def impute_clean(df: DataFrame, features: list[str], medians: dict[str, float],
 
 def bad_cell_counts(df: DataFrame, features: list[str], group_cols: list[str]) -> DataFrame:
     """Per group: rows, missing (null or NaN), +Inf and -Inf cells over features."""
-    def total(fmt):
-        return F.expr(X.sql_sum_of([fmt.format(c=f"CAST({X.ident(c)} AS DOUBLE)") for c in features]))
-
-    return df.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.sum(total("CAST(({c} IS NULL OR isnan({c})) AS INT)")).cast("bigint").alias("nan_cells"),
-        F.sum(total("CAST(coalesce({c} = double('inf'), false) AS INT)")).cast("bigint").alias("pos_inf_cells"),
-        F.sum(total("CAST(coalesce({c} = double('-inf'), false) AS INT)")).cast("bigint").alias("neg_inf_cells"),
+    cells = df.selectExpr(*[X.ident(c) for c in group_cols],
+                          f"posexplode(array({', '.join(f'CAST({X.ident(c)} AS DOUBLE)' for c in features)})) AS (_index, _value)")
+    value = F.col("_value")
+    return cells.groupBy(*group_cols).agg(
+        X.count_if(F.col("_index") == 0).alias("rows"),
+        X.count_if(value.isNull() | F.isnan(value)).alias("nan_cells"),
+        X.count_if(value == float("inf")).alias("pos_inf_cells"),
+        X.count_if(value == float("-inf")).alias("neg_inf_cells"),
     )
 
 
