@@ -34,6 +34,11 @@ def test_sampled_settings_give_different_forests():
     assert settings == modelling.sample_settings()
 
 
+def test_forest_partitions_grow_in_size_before_number():
+    rows = (0, 3_000, 20_000, 328_455, 1_000_000, 3_300_000, 20_000_000, 60_000_000)
+    assert [modelling.fit_partitions(n) for n in rows] == [1, 1, 5, 8, 10, 12, 12, 30]
+
+
 @pytest.fixture
 def flows(spark):
     """Rows whose class follows from the first feature, in five folds."""
