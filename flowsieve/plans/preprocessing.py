@@ -17,7 +17,7 @@ from flowsieve.functions.columns import (
 )
 from flowsieve.operators import folds as fold_ops
 from flowsieve.operators import preprocess as P
-from flowsieve.session import artifact_path, table_ready
+from flowsieve.session import artifact_path, prepare_wide_rows, table_ready
 from flowsieve.sources.reports import write_table
 from flowsieve.sources.tables import TableStore
 
@@ -26,7 +26,8 @@ FOLDS_SEED = 42
 
 
 def feature_list(spark: SparkSession, root: str) -> list[str]:
-    """The 65 model features in table order (from the flow schema)."""
+    """The 65 model features in table order (from the flow schema). Jobs that use them all are about to read wide rows."""
+    prepare_wide_rows(spark)
     features = model_features(TableStore(spark, root).flows())
     P.check_required_features(features)
     return features

@@ -8,8 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from flowsieve.functions.columns import REQUIRED_FEATURES
 from flowsieve.operators import forest
-from flowsieve.plans import modelling
+from flowsieve.plans import modelling, preprocessing
 from flowsieve.session import artifact_path, table_ready
 
 
@@ -75,3 +76,15 @@ def test_reloaded_forest_scores_the_same(spark, flows):
     model.save(path)
     own, loaded = forest.score(model, table), forest.score(forest.load_forest(path), table)
     assert own.exceptAll(loaded).isEmpty() and own.where(F.col("label") != F.col("prediction")).isEmpty()
+
+
+def test_code_for_wide_rows_stays_small_enough_to_compile(spark, tmp_path):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.set(limit, 65535)
+    spark.range(1).selectExpr(*[f"CAST(id AS DOUBLE) AS `{c}`" for c in REQUIRED_FEATURES]).write.parquet(str(tmp_path / "flows.parquet"))
+    preprocessing.feature_list(spark, str(tmp_path))
+    assert int(spark.conf.get(limit)) == 8000
+    spark.conf.set(limit, 4000)
+    preprocessing.feature_list(spark, str(tmp_path))
+    assert int(spark.conf.get(limit)) == 4000
+    spark.conf.unset(limit)
