@@ -78,6 +78,15 @@ def test_reloaded_forest_scores_the_same(spark, flows):
     assert own.exceptAll(loaded).isEmpty() and own.where(F.col("label") != F.col("prediction")).isEmpty()
 
 
+def test_rows_are_scored_in_few_tasks(spark, flows):
+    """Each task unpacks the whole forest, so their number mustn't follow that of the rows' partitions."""
+    table = forest.assemble(flows, ["a", "b"])
+    model = forest.fit_forest(table, {"n_estimators": 3, "max_depth": 3})
+    scored = forest.score(model, table.repartition(200))
+    assert scored.select(F.spark_partition_id()).distinct().count() <= max(forest.SCORING_TASKS, 2 * spark.sparkContext.defaultParallelism)
+    assert scored.exceptAll(forest.score(model, table)).isEmpty() and scored.count() == 200
+
+
 def test_code_for_wide_rows_stays_small_enough_to_compile(spark, tmp_path):
     limit = "spark.sql.codegen.hugeMethodLimit"
     spark.conf.set(limit, 65535)
